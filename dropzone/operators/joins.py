@@ -1,0 +1,33 @@
+"""Join helpers that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SALT_BUCKETS = 32
+
+
+def salted_lookup(
+    left: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: list[str],
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Left join ``left`` to ``lookup`` (one row per ``key``) without a hot-key straggler.
+
+    Each left row gets a salt from a hash of ``spread_by`` columns, and each
+    lookup row is repeated once per salt value, so the rows of a hot key (such
+    as the checksum every empty file shares) are split over ``salt_buckets``
+    join partitions instead of one. The lookup side must be small relative to
+    ``left`` times the bucket count, which holds for per-key summaries.
+    Every left row is kept exactly once.
+    """
+    salted_left = left.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salt_buckets)).cast("int")
+    )
+    salted_lookup_side = lookup.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    )
+    return salted_left.join(salted_lookup_side, [key, "_salt"], "left").drop("_salt")
