@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dropzone.operators.validation import settings_problems
 from dropzone.operators.admission import admitted_twins, classify_files, outcome_counts, trace_rows
 from dropzone.plans import reports
 from dropzone.sinks.ledger import TableLedger, migrate_csv_ledger
@@ -198,3 +199,7 @@ def migrate_csv_ledger_from_snapshot(spark: SparkSession, folder: str) -> DataFr
     target = TableLedger(name=f"migrated_ledger_{uuid.uuid4().hex[:12]}", location=location)
     migrate_csv_ledger(Snapshot(spark, folder).csv_records(), target)
     return target.read(spark)
+
+
+def feed_settings_validation_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return settings_problems(Snapshot(spark, folder).table("feed_settings"))

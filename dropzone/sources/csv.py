@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader settings this scan accepts; anything else is rejected.
@@ -63,17 +64,24 @@ def read_csv(
     one, every column is text (or inferred when ``inferSchema`` is true).
     Timestamps without an offset are read in ``time_zone``.
 
-    With DROPMALFORMED or FAILFAST, CSV column pruning is switched off for the
-    session: otherwise a query that reads only some columns would judge rows on
-    those columns alone and keep or accept rows that a full read drops.
+    With DROPMALFORMED or FAILFAST, rows are always judged on every field:
+    CSV column pruning is switched off for the session and the scan keeps all
+    columns required. Otherwise a query that reads only some columns (or a
+    bare count) would keep or accept rows that a full read drops.
     """
     options = reader_options(settings or {})
-    if options.get("mode", "PERMISSIVE") != "PERMISSIVE":
+    strict = options.get("mode", "PERMISSIVE") != "PERMISSIVE"
+    if strict:
         spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     reader = spark.read.options(**options).option("timeZone", time_zone)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    if strict and df.columns:
+        # A predicate over every column keeps all of them required, so even a
+        # bare count() parses whole rows and drops (or fails on) malformed ones.
+        df = df.where(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) > 0)
+    return df
 
 
 def parse_schema(ddl: str) -> T.StructType:
