@@ -68,12 +68,13 @@ def classify_files(
     )
 
 
-def trace_rows(classified: DataFrame, destination_dir: str) -> DataFrame:
+def trace_rows(classified: DataFrame, destination_dir: str, *extra: str) -> DataFrame:
     """Ledger records for classified files, in ledger column order.
 
     Destination is the destination directory, one '/', then the name (given
     with or without a trailing '/'). Size is the decimal length and
     LastModifiedDate the modification time as ``dd/MM/yyyy HH:mm:ss`` in UTC.
+    ``extra`` names classified columns to carry after the eight ledger columns.
     """
     prefix = destination_dir.rstrip("/") + "/"
     return classified.select(
@@ -85,6 +86,7 @@ def trace_rows(classified: DataFrame, destination_dir: str) -> DataFrame:
         F.col("Message"),
         F.col("length").cast("string").alias("Size"),
         ledger_date_text("modification_time").alias("LastModifiedDate"),
+        *extra,
     )
 
 
