@@ -113,7 +113,9 @@ def digits_only_size(size: Column | str) -> Column:
     return F.when(col.rlike(r"^[0-9]+$"), F.try_to_number(col, F.lit("9" * 38))).cast("bigint")
 
 
-_FIELD_PATTERN = r'\G(?:^|;)("(?:[^"]|"")*"(?=;|$)|[^;]*)'
+# One field per match, each match starting at the ';' before its field (the
+# record is prefixed with ';'), so no match is empty and none is skipped.
+_FIELD_PATTERN = r'\G;("(?:[^"]|"")*"(?=;|$)|[^;]*)'
 
 
 def ledger_record_text(line: Column | str) -> Column:
@@ -134,7 +136,7 @@ def split_ledger_fields(record_text: Column | str) -> Column:
     stands for one quote; the wrapping quotes are removed. Values are not
     trimmed and an empty unquoted field is ''.
     """
-    raw = F.regexp_extract_all(as_column(record_text), F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), as_column(record_text)), F.lit(_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(

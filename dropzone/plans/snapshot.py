@@ -16,10 +16,16 @@ directories. Each ``*_from_snapshot`` function takes ``(spark, folder)``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dropzone.functions.ledger import utc_date
+from dropzone.streaming.admission import batch_outcome_counts, batched_admission, replay_summary
+from dropzone.streaming.arrivals import arrival_watermarks, daily_arrival_counts
 
 from dropzone.operators.validation import settings_problems
 from dropzone.operators.admission import admitted_twins, classify_files, outcome_counts, trace_rows
@@ -203,3 +209,49 @@ def migrate_csv_ledger_from_snapshot(spark: SparkSession, folder: str) -> DataFr
 
 def feed_settings_validation_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return settings_problems(Snapshot(spark, folder).table("feed_settings"))
+
+
+# Batched and continuous admission ------------------------------------------------
+
+
+def _arrival_files(snap: Snapshot) -> DataFrame:
+    return snap.landing_with_checksums("landed_at")
+
+
+def stream_admission_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Final ledger rows of an admission that traces each arrival day as one batch."""
+    snap = Snapshot(spark, folder)
+    files = _arrival_files(snap).withColumn("batch_day", utc_date("landed_at"))
+    decided = batched_admission(files, "batch_day", snap.archive(), recorded_checksums(snap.ledger()))
+    return trace_rows(decided, snap.archive_dir, "batch_day")
+
+
+def stream_outcome_counts_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_outcome_counts(stream_admission_from_snapshot(spark, folder))
+
+
+def replay_daily_runs_from_snapshot(
+    spark: SparkSession, folder: str, first_run: str | None = None, last_run: str | None = None
+) -> DataFrame:
+    """A daily schedule of audited moves at 00:00 UTC, replayed over the snapshot.
+
+    By default the schedule runs from the day after the earliest arrival to the
+    day after the latest, so every file is seen. A run sees files that landed
+    strictly before it (unknown arrival times count as always).
+    """
+    snap = Snapshot(spark, folder)
+    files = _arrival_files(snap)
+    if first_run is None or last_run is None:
+        bounds = files.agg(F.min(utc_date("landed_at")), F.max(utc_date("landed_at"))).first()
+        first_run = first_run or str(bounds[0] + dt.timedelta(days=1))
+        last_run = last_run or str(bounds[1] + dt.timedelta(days=1))
+    seen_by = F.coalesce(F.date_add(utc_date("landed_at"), 1), F.lit(first_run).cast("date"))
+    files = files.withColumn("first_run", F.greatest(seen_by, F.lit(first_run).cast("date")))
+    decided = batched_admission(files, "first_run", snap.archive(), recorded_checksums(snap.ledger()))
+    return replay_summary(decided, "first_run", last_run)
+
+
+def arrival_lateness_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per modification day: on-time files and bytes, and files later than a 48-hour watermark."""
+    listing = Snapshot(spark, folder).landing_listing("landed_at")
+    return daily_arrival_counts(arrival_watermarks(listing, 48.0))
