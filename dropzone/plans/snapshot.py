@@ -62,9 +62,14 @@ class Snapshot:
         return inventory_listing(self.table("landing_files"), self.landing_dir, *extra)
 
     def landing_with_checksums(self, *extra: str) -> DataFrame:
-        """Listed files with the MD5 of their content as ``checksum``."""
+        """Listed files with the MD5 of their content as ``checksum``.
+
+        The content column is the large one, and admission uses the listing in
+        two joins, so the small checksummed listing is checkpointed to the
+        shared checkpoint folder: content is read and hashed once.
+        """
         listing = self.landing_listing("content", *extra)
-        return listing.withColumn("checksum", content_checksum("content")).drop("content")
+        return listing.withColumn("checksum", content_checksum("content")).drop("content").checkpoint()
 
     def ledger(self) -> DataFrame:
         return self.table("trace_ledger")
