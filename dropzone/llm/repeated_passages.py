@@ -175,25 +175,24 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """Where repeated strings start: ``key``, ``start``, ``count`` for texts in columns ``key`` and ``text``."""
     runs = texts.where(F.octet_length("text") >= WINDOW).select("key", F.explode(text_runs(F.col("text"))).alias("run"))
     runs = runs.select("key", "run.*")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    anchors = anchors.where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
+    anchors = saved(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = saved(runs.join(anchors, "anchor"), "runs")
 
-    wholes = shared.where("mixed").groupBy("anchor", "whole")
-    wholes = wholes.agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "count")).alias("one"))
-    wholes = saved(wholes, "wholes")
-    # One of each different run is enough to find the strings it shares with others.
-    parts = wholes.select("one.*").groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    bodies = texts.join(parts, "key").dropDuplicates(["key"])
-    windows = bodies.select("key", F.explode(run_windows(F.col("text"), F.col("runs.start"), F.col("runs.count"))).alias("w"))
-    windows = saved(windows.select("key", "w.*"), "windows")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.join(twice, "window").select("key", F.col("place").alias("start"), F.lit(1).alias("count"))
+    wholes = shared.groupBy("anchor", "whole")
+    wholes = saved(wholes.agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "count")).alias("one")), "wholes")
+    # Runs that differ around one anchor may share some strings. One of each different run is enough to find
+    # them, and only runs that occur once still need the answer.
+    mixed = saved(wholes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"), "mixed")
+    parts = wholes.join(mixed, "anchor").select("one.*", (F.col("n") == 1).alias("open"))
+    parts = parts.groupBy("key", "open").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    bodies = texts.join(parts, "key").dropDuplicates(["key", "open"])
+    found = F.explode(run_windows(F.col("text"), F.col("runs.start"), F.col("runs.count")))
+    windows = saved(bodies.select("key", "open", found.alias("w")).select("key", "open", "w.*"), "windows")
+    twice = saved(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated")
+    single = windows.where("open").join(twice, "window").select("key", F.col("place").alias("start"), F.lit(1).alias("count"))
 
     repeated = wholes.where("n > 1").select("anchor", "whole")
-    places = ["key", "start", "count"]
-    partly = shared.where("mixed").join(repeated, ["anchor", "whole"]).select(*places)
-    return shared.where("not mixed").select(*places).unionAll(partly).unionAll(single)
+    return shared.join(repeated, ["anchor", "whole"]).select("key", "start", "count").unionAll(single)
 
 
 def remove_repeated_passages(documents: DataFrame, text: str = "text") -> DataFrame:
