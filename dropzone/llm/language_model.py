@@ -14,7 +14,7 @@ plain count-based score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,7 @@ SIZE = 24  # numbers in a vector
 NOISE = 64  # noise words for each batch
 BATCH, STEPS, ROUNDS, SHARES = 2048, 250, 4, 8
 RATE = 0.05
+HELD_COUNTS = 4_000_000  # counts that a task holds before it merges them
 END = np.uint64(0)  # the number of the end of a text
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 PARTS = "key bigint,n_tokens bigint,n_rare bigint,n_known bigint,chance double,frequent_log double,rare_log double"
@@ -45,16 +46,35 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(block.numbers, block.firsts[1:], END), np.insert(owner, block.firsts[1:], np.arange(len(block)))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` for every different token of column ``text``."""
+def counted(texts: DataFrame, values_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """``value`` and ``n``: how often each 64-bit number comes up in column ``text``.
+
+    A task adds up its own counts first, a bounded number at a time.
+    """
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        values, times = map(np.concatenate, zip(*parts, strict=True))
+        values, place = np.unique(values, return_inverse=True)
+        return values, np.bincount(place, times, len(values)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for batch in batches:
-            for block in text_blocks((body.as_py() for body in batch["text"]), 8 << 20):
-                words, times = np.unique(tokens(block)[0], return_counts=True)
-                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(times)], ["word", "n"])
+            for block in text_blocks(body.as_py() for body in batch["text"]):
+                parts.append(np.unique(values_of(block).view(np.int64), return_counts=True))
+                if sum(len(values) for values, _ in parts) > HELD_COUNTS:
+                    parts = [merged(parts)]
+                    if len(parts[0][0]) > HELD_COUNTS // 2:
+                        yield pa.record_batch([pa.array(column) for column in parts.pop()], ["value", "n"])
+        if sum(len(values) for values, _ in parts):
+            yield pa.record_batch([pa.array(column) for column in merged(parts)], ["value", "n"])
+
+    return texts.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n`` for every different token of column ``text``."""
+    return counted(texts, lambda block: tokens(block)[0]).withColumnRenamed("value", "word")
 
 
 @dataclass
@@ -70,11 +90,11 @@ class Vocabulary:
     rare_distinct: int
 
     @classmethod
-    def of(cls, counted: DataFrame) -> Vocabulary:
-        total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    def of(cls, counts_of: DataFrame) -> Vocabulary:
+        total, distinct = counts_of.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         # The end of a text always has a vector.
         order = [(F.col("word") != 0).cast("int"), F.desc("n"), F.col("word")]
-        top = counted.orderBy(*order).limit(COMMON).toArrow()
+        top = counts_of.orderBy(*order).limit(COMMON).toArrow()
         words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
         classes = np.arange(1, len(words) + 1)
         classes[FREQUENT:] = 0
@@ -108,15 +128,12 @@ def contexts(classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 def triple_counts(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
     """``triple`` and ``n``: how often each class follows each pair of classes."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks((body.as_py() for body in batch["text"]), 8 << 20):
-                words, owner = tokens(block)
-                classes = vocabulary.value.look_up(words)[0]
-                triples, times = np.unique(contexts(classes, owner) * STATES + classes, return_counts=True)
-                yield pa.record_batch([pa.array(triples), pa.array(times)], ["triple", "n"])
+    def triples(block: list[bytes]) -> np.ndarray:
+        words, owner = tokens(block)
+        classes = vocabulary.value.look_up(words)[0]
+        return contexts(classes, owner) * STATES + classes
 
-    return texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    return counted(texts, triples).withColumnRenamed("value", "triple")
 
 
 class LogBilinear:
@@ -179,8 +196,7 @@ class LogBilinear:
 
 def fit(triples: DataFrame, shares: np.ndarray) -> LogBilinear:
     """A model trained on all counted triples."""
-    dealt = saved(triples.repartition(SHARES, "triple").sortWithinPartitions("triple"), "triples")
-    dealt = dealt.repartition(SHARES, F.pmod(F.xxhash64("triple"), F.lit(SHARES)))
+    dealt = saved(triples, "triples").repartition(SHARES, "triple")
     model = LogBilinear.new(shares)
     shapes = [p.shape for p in model.parameters]
     for turn in range(ROUNDS):
@@ -218,7 +234,7 @@ def score_parts(text: Column, vocabulary: Broadcast[Vocabulary], model: Broadcas
         known, table = vocabulary.value, model.value.log_chances()
         for texts in batches:
             done = []
-            for block in text_blocks((body.as_py() for body in texts), 4 << 20):
+            for block in text_blocks(body.as_py() for body in texts):
                 words, owner = tokens(block)
                 classes, counts = known.look_up(words)
                 logs = np.log10(counts + 1.0)
@@ -251,8 +267,8 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     """
     context = documents.sparkSession.sparkContext
     examples = training.select(quoted(text).alias("text"))
-    counted = saved(word_counts(examples), "words")
-    words = Vocabulary.of(counted)
+    counts_of = saved(word_counts(examples), "words")
+    words = Vocabulary.of(counts_of)
     vocabulary = context.broadcast(words)
     shares = np.ones(FREQUENT + 1)
     shares[words.classes[words.classes > 0]] += words.counts[words.classes > 0]
@@ -266,7 +282,7 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     parts = saved(parts, "scores")
     scarce = parts.select(F.col(key), F.explode(F.col(held)["scarce"]).alias("s")).select(key, "s.*")
     times, n = F.col("times"), F.coalesce("n", F.lit(0))
-    looked_up = scarce.join(counted, "word", "left").groupBy(key)
+    looked_up = scarce.join(counts_of, "word", "left").groupBy(key)
     looked_up = looked_up.agg(
         F.sum("times").alias("all_times"), F.sum(F.when(n > 0, times)).alias("found"), F.sum(times * F.log10(n + 1)).alias("logs")
     )
