@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone import session
 
+FILTER_BITS = 26  # a filter has two to this power bits, 8 MB, however much it holds
+
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
@@ -48,3 +54,33 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     folder = session.new_work_dir(spark, label)
     frame.write.mode("overwrite").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def filter_places(value: Column) -> list[Column]:
+    """The three bits of a filter that stand for a value."""
+    return [F.shiftrightunsigned(F.xxhash64(value, F.lit(i)), 64 - FILTER_BITS) for i in range(3)]
+
+
+def likely_in(value: Column, known: DataFrame) -> Column:
+    """False only where ``value`` is not in the single column of ``known``.
+
+    Rows dropped by this need no shuffle before an exact join. The Bloom filter
+    behind it has a fixed size; one that holds too much lets more rows pass.
+    """
+    places = known.select(F.explode(F.array(*filter_places(F.col(known.columns[0])))).alias("place"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word"))
+    bits = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    held = known.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def test(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            found = np.ones(len(columns[0]), bool)
+            for column in columns:
+                place = column.to_numpy(zero_copy_only=False)
+                found &= (held.value[place >> 6] >> (place & 63)) & 1 == 1
+            yield pa.array(found)
+
+    return test(*filter_places(value))
