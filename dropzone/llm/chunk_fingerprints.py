@@ -84,7 +84,8 @@ def fingerprint_texts(texts: list[bytes]) -> list[str]:
     value = ((digest >> np.uint64(16)) << np.uint64(12)) | (end - start).astype(np.uint64)
     order = np.lexsort((value, owner))
     value, owner = value[order], owner[order]
-    new = np.r_[True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])]
+    new = np.ones(len(value), bool)
+    new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     value, owner = value[new], owner[new]
     shifts = np.arange(6 * (WIDTH - 1), -1, -6).astype(np.uint64)
     signs = SIGNS[((value[:, None] >> shifts) & np.uint64(63)).astype(np.int64)].tobytes().decode("ascii")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,8 +52,8 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     Later reads then don't repeat the work, and a lost executor loses nothing.
     """
     spark: SparkSession = frame.sparkSession
-    folder = session.new_work_dir(spark, label)
-    frame.write.mode("overwrite").parquet(folder)
+    folder = f"{session.shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -141,6 +141,7 @@ class LogBilinear:
 
     def __init__(self, parameters: list[np.ndarray]):
         self.parameters = parameters
+        self.table = self.done = None
 
     @classmethod
     def new(cls, shares: np.ndarray) -> LogBilinear:
@@ -184,14 +185,23 @@ class LogBilinear:
                 total += (change * BATCH) ** 2
                 parameter -= RATE * change * BATCH / np.sqrt(total)
 
-    def log_chances(self) -> np.ndarray:
-        """log10 of the normalised chance of every class after every pair of classes."""
-        out = np.empty((STATES * STATES, FREQUENT + 1), np.float32)
-        for start in range(0, len(out), 8192):
-            scores = self.predicted(np.arange(start, min(start + 8192, len(out)))) @ self.parameters[3].T + self.parameters[4]
+    def log_chances(self, pairs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """log10 of the normalised chance of each target after its pair of classes.
+
+        The chances after a pair are worked out once in a process, when first needed.
+        """
+        if self.table is None:
+            self.table = np.empty((STATES * STATES, FREQUENT + 1), np.float32)
+            self.done = np.zeros(STATES * STATES, bool)
+        new = np.unique(pairs)
+        new = new[~self.done[new]]
+        for start in range(0, len(new), 8192):
+            part = new[start : start + 8192]
+            scores = self.predicted(part) @ self.parameters[3].T + self.parameters[4]
             scores -= scores.max(1, keepdims=True)
-            out[start : start + 8192] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
-        return out
+            self.table[part] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+        self.done[new] = True
+        return self.table[pairs, targets].astype(np.float64)
 
 
 def fit(triples: DataFrame, shares: np.ndarray) -> LogBilinear:
@@ -231,14 +241,14 @@ def score_parts(text: Column, vocabulary: Broadcast[Vocabulary], model: Broadcas
 
     @F.arrow_udf(f"struct<{kind},scarce:{SCARCE}>")
     def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, table = vocabulary.value, model.value.log_chances()
+        known, chances = vocabulary.value, model.value.log_chances
         for texts in batches:
             done = []
             for block in text_blocks(body.as_py() for body in texts):
                 words, owner = tokens(block)
                 classes, counts = known.look_up(words)
                 logs = np.log10(counts + 1.0)
-                chance = table[contexts(classes, owner), classes].astype(np.float64)
+                chance = chances(contexts(classes, owner), classes)
                 rare = classes == 0
                 values = [None, rare, counts > 0, chance, np.where(rare, 0, logs), np.where(rare, logs, 0)]
                 sums = [np.bincount(owner, value, len(block)) for value in values]

@@ -25,12 +25,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "camgirls", "casino", "casinos", "viagra", "cialis",
     "warez", "keygen", "malware", "phishing", "spam",
-)
+)
 # Terms that many good sites use too, so that it takes several of them.
 SOFT_TERMS = (
     "adult", "sex", "nude", "escort", "bet", "betting", "poker", "slots", "jackpot", "pills", "pharmacy",
     "cheap", "discount", "loan", "payday", "crack", "torrent", "free", "download", "win",
-)
+)
 
 
 @dataclass(frozen=True)
