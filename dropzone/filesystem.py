@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import hashlib
 import os
-import posixpath
-from urllib.parse import urlparse
+import re
 
 from pyarrow import fs as pafs
 
 CHUNK_BYTES = 8 * 1024 * 1024
+URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """Filesystem and filesystem-local path for a URI or a plain local path."""
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), os.path.abspath(uri)
+    parts = URI.fullmatch(uri)
+    if parts is None:
+        return pafs.LocalFileSystem(), os.path.abspath(uri)
+    scheme, authority, path = parts.groups()
+    if scheme == "file":
+        return pafs.LocalFileSystem(), path
+    # Only scheme and authority are parsed, so that '%41', '#' or '?' in a file name stay as they are.
+    filesystem, root = pafs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return filesystem, root.rstrip("/") + path
 
 
 def child(directory: str, name: str) -> str:
@@ -34,9 +38,6 @@ def child(directory: str, name: str) -> str:
 
 def parent(path: str) -> str:
     """Directory part of a path or URI."""
-    parsed = urlparse(path)
-    if parsed.scheme and parsed.netloc:
-        return f"{parsed.scheme}://{parsed.netloc}{posixpath.dirname(parsed.path)}"
     return path.rsplit("/", 1)[0]
 
 

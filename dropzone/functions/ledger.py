@@ -114,8 +114,9 @@ def digits_only_size(size: Column | str) -> Column:
 
 
 # One field per match, each match starting at the ';' before its field (the
-# record is prefixed with ';'), so no match is empty and none is skipped.
-_FIELD_PATTERN = r'\G;("(?:[^"]|"")*"(?=;|$)|[^;]*)'
+# record is prefixed with ';'), so no match is empty and none is skipped. The
+# possessive repeats keep the matcher from recursing over a long field.
+_FIELD_PATTERN = r'\G;("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*+)'
 
 
 def ledger_record_text(line: Column | str) -> Column:

@@ -16,7 +16,6 @@ directories. Each ``*_from_snapshot`` function takes ``(spark, folder)``.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from functools import cached_property
 
@@ -28,7 +27,7 @@ from dropzone.streaming.admission import batch_outcome_counts, batched_admission
 from dropzone.streaming.arrivals import arrival_watermarks, daily_arrival_counts
 
 from dropzone.operators.validation import settings_problems
-from dropzone.operators.admission import admitted_twins, classify_files, outcome_counts, trace_rows
+from dropzone.operators.admission import admitted_twins, classify_files, flag_name_taken, outcome_counts, trace_rows
 from dropzone.plans import reports
 from dropzone.sinks.ledger import TableLedger, migrate_csv_ledger
 from dropzone.session import new_work_dir
@@ -36,6 +35,9 @@ from dropzone.sources.checksums import content_checksum
 from dropzone.sources.ledger import parse_ledger_lines, recorded_checksums
 from dropzone.sources.listing import inventory_listing, snapshot_root
 
+# The days of the first and last planned run of the daily move.
+FIRST_RUN, LAST_RUN = "2026-03-02", "2026-06-29"
+
 
 class Snapshot:
     """Lazy access to the tables of a snapshot folder."""
@@ -126,7 +128,8 @@ def classify_files_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_name_taken_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).classified().select("name", "name_taken")
+    snap = Snapshot(spark, folder)
+    return flag_name_taken(snap.landing_listing(), snap.archive()).select("name", "name_taken")
 
 
 def flag_checksum_seen_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,20 +239,16 @@ def stream_outcome_counts_from_snapshot(spark: SparkSession, folder: str) -> Dat
 
 
 def replay_daily_runs_from_snapshot(
-    spark: SparkSession, folder: str, first_run: str | None = None, last_run: str | None = None
+    spark: SparkSession, folder: str, first_run: str = FIRST_RUN, last_run: str = LAST_RUN
 ) -> DataFrame:
     """A daily schedule of audited moves at 00:00 UTC, replayed over the snapshot.
 
-    By default the schedule runs from the day after the earliest arrival to the
-    day after the latest, so every file is seen. A run sees files that landed
-    strictly before it (unknown arrival times count as always).
+    The schedule has one run on each day from ``first_run`` to ``last_run``. A run
+    sees files that landed strictly before it (unknown arrival times count as
+    always).
     """
     snap = Snapshot(spark, folder)
     files = _arrival_files(snap)
-    if first_run is None or last_run is None:
-        bounds = files.agg(F.min(utc_date("landed_at")), F.max(utc_date("landed_at"))).first()
-        first_run = first_run or str(bounds[0] + dt.timedelta(days=1))
-        last_run = last_run or str(bounds[1] + dt.timedelta(days=1))
     seen_by = F.coalesce(F.date_add(utc_date("landed_at"), 1), F.lit(first_run).cast("date"))
     files = files.withColumn("first_run", F.greatest(seen_by, F.lit(first_run).cast("date")))
     decided = batched_admission(files, "first_run", snap.archive(), recorded_checksums(snap.ledger()))

@@ -65,14 +65,14 @@ def read_csv(
     Timestamps without an offset are read in ``time_zone``.
 
     With DROPMALFORMED or FAILFAST, rows are always judged on every field:
-    CSV column pruning is switched off for the session and the scan keeps all
+    CSV column pruning is switched off for the read and the scan keeps all
     columns required. Otherwise a query that reads only some columns (or a
     bare count) would keep or accept rows that a full read drops.
     """
     options = reader_options(settings or {})
     strict = options.get("mode", "PERMISSIVE") != "PERMISSIVE"
     if strict:
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+        options["columnPruning"] = "false"
     reader = spark.read.options(**options).option("timeZone", time_zone)
     if schema is not None:
         reader = reader.schema(schema)
@@ -80,7 +80,7 @@ def read_csv(
     if strict and df.columns:
         # A predicate over every column keeps all of them required, so even a
         # bare count() parses whole rows and drops (or fails on) malformed ones.
-        df = df.where(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))) > 0)
+        df = df.where(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]) >= -(1 << 63))
     return df
 
 

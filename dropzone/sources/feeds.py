@@ -8,6 +8,7 @@ is small configuration (one row per feed), so it is read to the driver.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,14 @@ def scan_feed(
 
     ``paths`` is a glob, a directory or an explicit list of files. A glob that
     matches no file gives an empty result with the feed's schema rather than
-    an error, because a day without deliveries is normal.
+    an error, because a day without deliveries is normal. A listed file that
+    is missing is an error. Listed names are taken as they are, not as patterns.
     """
     schema = schema or settings.schema
     if isinstance(paths, list) and not paths:
         return _empty(spark, schema)
+    if isinstance(paths, list):
+        return read_csv(spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths], settings.options, schema)
     try:
         return read_csv(spark, paths, settings.options, schema)
     except AnalysisException as err:

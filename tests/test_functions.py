@@ -94,3 +94,9 @@ def test_ledger_record_splitting_matches_python_csv(spark):
 def test_blank_messages_normalise_to_empty(spark):
     df = spark.createDataFrame([(None,), ("",), (" ",), ("  \t",), ("Cheksum Exists Already !",)], "m string")
     assert [r[0] for r in df.select(normalise_message("m")).collect()] == ["", "", "", "", "Cheksum Exists Already !"]
+
+
+def test_a_long_quoted_ledger_field_is_split(spark):
+    long = "x" * 1_000_000
+    row = spark.createDataFrame([(f'a;"{long};""y""";b',)], "line string")
+    assert row.select(split_ledger_fields("line").alias("f")).first().f == ["a", long + ';"y"', "b"]
