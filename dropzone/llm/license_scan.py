@@ -99,7 +99,9 @@ def scan_licenses(
     names = [unused_name(files, wish) for wish in ("notice_text", "folder_path", "own_license", "folder_license")]
     own_notice, folder, own, above = names
     body, place = quoted(text), quoted(path)
-    staged = files.select(*map(quoted, kept), notice(body).alias(own_notice), parent_folder(place).alias(folder))
+    # Most files have no notice. Each then gets a key of its own that no notice equals, which spreads them in the join.
+    key = F.when(notice(body) != "", notice(body)).otherwise(F.hex(F.xxhash64(place)))
+    staged = files.select(*map(quoted, kept), key.alias(own_notice), parent_folder(place).alias(folder))
 
     notices = files.select(notice(body).alias("notice")).where("notice != ''").distinct()
     matched = match_notices(notices, templates, least_cosine)
