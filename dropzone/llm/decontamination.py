@@ -29,7 +29,7 @@ WINDOW_WORDS = 13
 BLOCK_CHARS = 16 << 20  # benchmark text that is searched for at once
 RESULTS = ("n_words", "n_hit", "items", "spans", "contaminated")
 HITS = "n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:int,length:int>>"
-SHARD_BYTES = 4 << 20  # documents that share an index
+SHARD_BYTES = 2 << 20  # documents that share an index
 
 
 def pair_code(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,14 +16,14 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.llm.columns import quoted, unused_name
+from dropzone.llm.columns import quoted, with_fields
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
-TABLE_WORDS = 1_000_000  # a task starts its table anew beyond this size, to bound its memory
+TABLE_WORDS = 250_000  # a task starts its table anew beyond this size, to bound its memory
 
 
 @cache
@@ -79,51 +79,31 @@ class WordTable(dict):
         return pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(self.ids[at]))
 
 
-def blocks_of(texts: pa.Array, rows: int = 256) -> Iterator[pa.Array]:
+def blocks_of(texts: pa.Array, rows: int = 128) -> Iterator[pa.Array]:
     """Slices of a few rows, so that memory follows a few texts and not a whole batch."""
     for start in range(0, len(texts), rows):
         yield texts.slice(start, rows)
 
 
-def encode_pieces(text: Column, model_path: str) -> Column:
-    """The ids of each whole text, as the library's ``encode`` gives them; null counts as empty."""
+def encode_and_decode(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``documents`` with ``token_ids`` and ``decoded``, replacing input columns of these names.
+
+    The ids are those that the library's ``encode`` gives for each whole text, and
+    ``decoded`` is what its ``decode`` makes of them. A null or empty text has no
+    ids and decodes to an empty text.
+    """
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(load_model(model_path))
         for texts in batches:
-            done = []
+            encoded, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
             for block in blocks_of(texts):
-                done.append(table.encode(block.to_pylist()))
+                ids = table.encode(block.to_pylist())
+                encoded.append(ids)
+                decoded.append(pa.array(table.model.decode(ids.to_pylist(), num_threads=1), pa.string()))
                 if len(table) > TABLE_WORDS:
                     table = WordTable(table.model)
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model_path: str) -> Column:
-    """The text that the library's ``decode`` makes of each list of ids; null counts as empty."""
+            yield pa.StructArray.from_arrays([pa.concat_arrays(encoded), pa.concat_arrays(decoded)], ["token_ids", "decoded"])
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model(model_path)
-        for lists in batches:
-            done = []
-            for block in blocks_of(lists):
-                done.extend(model.decode([ids or [] for ids in block.to_pylist()], num_threads=1) if len(block) else [])
-            yield pa.array(done, pa.string())
-
-    return decode(ids)
-
-
-def encode_and_decode(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``documents`` with ``token_ids`` and ``decoded``, replacing input columns of these names.
-
-    A null or empty text has no ids and decodes to an empty text.
-    """
-    kept = [name for name in documents.columns if name.lower() not in ("token_ids", "decoded")]
-    held = unused_name(documents, "ids")
-    encoded = documents.select(*map(quoted, kept), encode_pieces(quoted(text), model_path).alias(held))
-    decoded = decode_pieces(F.col(held), model_path)
-    return encoded.select(*map(quoted, kept), F.col(held).alias("token_ids"), decoded.alias("decoded"))
+    return with_fields(documents, convert(quoted(text)), ["token_ids", "decoded"])

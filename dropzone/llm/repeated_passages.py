@@ -27,7 +27,7 @@ from dropzone.llm.word_hashes import hash_runs, text_blocks
 
 WINDOW = 200
 ANCHOR = 100
-PIECE_BYTES = 4 << 20  # longer texts are read in overlapping pieces
+PIECE_BYTES = 2 << 20  # longer texts are read in overlapping pieces
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
 RUN = "array<struct<anchor:bigint,whole:bigint,start:int,count:int>>"
 

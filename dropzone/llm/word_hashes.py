@@ -8,7 +8,6 @@ Python object.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -31,20 +30,23 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, size: int) -> np.ndarray:
-    """The first ``size`` powers of ``base``, modulo 2**64."""
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out)
+    """The first ``size`` powers of ``base``, modulo 2**64, from a table that grows with the longest block."""
+    if len(POWERS.get(base, ())) < size:
+        table = np.full(-(-size // BLOCK_BYTES) * BLOCK_BYTES, base, np.uint64)
+        table[0] = 1
+        POWERS[base] = np.cumprod(table, out=table)
+    return POWERS[base][:size]
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A number for each run of bytes from a start up to an end; equal runs have equal numbers."""
-    size = 1 << max(int(len(data)).bit_length(), BLOCK_BYTES.bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(STEP, size)[: len(data)], out=sums[1:])
-    return scrambled((sums[ends] - sums[starts]) * powers(BACK, size)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(BYTE_VALUES[data] * powers(STEP, len(data)), out=sums[1:])
+    return scrambled((sums[ends] - sums[starts]) * powers(BACK, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
 class HashedTexts:
