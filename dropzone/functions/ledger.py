@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dropzone.functions.columns import as_column
 
@@ -25,8 +24,6 @@ LEDGER_COLUMNS = (
     "LastModifiedDate",
 )
 
-LEDGER_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LEDGER_COLUMNS])
-
 LEDGER_DDL = ", ".join(f"`{c}` STRING" for c in LEDGER_COLUMNS)
 
 # Header line of a semicolon-separated ledger file.
@@ -43,9 +40,6 @@ MESSAGE_NAME_TAKEN = ""
 MESSAGE_CHECKSUM_SEEN = "Cheksum Exists Already !"
 MESSAGE_BOTH_SEEN = "Cheksum AND Name Exists Already !"
 
-# MD5 of zero bytes: every empty file has this checksum.
-EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
-
 # Pattern of LastModifiedDate.
 LEDGER_DATE_PATTERN = "dd/MM/yyyy HH:mm:ss"
 

@@ -37,16 +37,10 @@ def flag_checksum_seen(files: DataFrame, known_checksums: DataFrame) -> DataFram
     """Add ``checksum_seen``: the file's checksum equals, as exact text, a known checksum.
 
     ``known_checksums`` has a ``checksum`` column (repeats allowed). The flag
-    is computed once per distinct file checksum, then spread back to files
-    with a salted join, so the many files sharing one checksum (empty markers)
-    do not all land in one task.
+    comes from a join that splits very common checksums, so the many files
+    sharing one (empty markers) do not all land in one task.
     """
-    known = known_checksums.select(F.col("checksum").alias("_known")).distinct()
-    file_sums = files.select("checksum").distinct()
-    flags = (
-        file_sums.join(known, file_sums["checksum"] == known["_known"], "left")
-        .select("checksum", F.col("_known").isNotNull().alias("checksum_seen"))
-    )
+    flags = known_checksums.select("checksum").distinct().withColumn("checksum_seen", F.lit(True))
     return salted_lookup(files, flags, "checksum", ["path"]).withColumn(
         "checksum_seen", F.coalesce(F.col("checksum_seen"), F.lit(False))
     )

@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 32
+SALT_BUCKETS = 32
+HOT_ROWS = 100_000
 
 
-def salted_lookup(
-    left: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: list[str],
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
+def salted_lookup(left: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """Left join ``left`` to ``lookup`` (one row per ``key``) without a hot-key straggler.
 
-    Each left row gets a salt from a hash of ``spread_by`` columns, and each
-    lookup row is repeated once per salt value, so the rows of a hot key (such
-    as the checksum every empty file shares) are split over ``salt_buckets``
-    join partitions instead of one. The lookup side must be small relative to
-    ``left`` times the bucket count, which holds for per-key summaries.
-    Every left row is kept exactly once.
+    A key with ``hot_rows`` rows or more in ``left`` (such as the checksum that
+    every empty file shares) is split over several join partitions by a hash of
+    the ``spread_by`` columns, and only its lookup row is repeated. All other
+    keys join plainly. The table of hot keys holds at most one key for each
+    ``hot_rows`` rows of ``left``, so it is small enough to broadcast. Every
+    left row is kept exactly once.
     """
-    salted_left = left.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salt_buckets)).cast("int")
-    )
-    salted_lookup_side = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    return salted_left.join(salted_lookup_side, [key, "_salt"], "left").drop("_salt")
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") >= hot_rows).select(key, F.lit(True).alias("_hot")))
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(SALT_BUCKETS)).cast("int")
+    spread = left.join(hot, key, "left").withColumn("_salt", F.when(F.col("_hot"), part).otherwise(0)).drop("_hot")
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(parts)).drop("_hot")
+    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropzone import filesystem
 from dropzone.functions.paths import name_matches
-from dropzone.plans.load import load_files, loaded_schema
+from dropzone.plans.load import load_files, scan_and_tag
 from dropzone.plans.traced_move import TracedMove
 from dropzone.sinks.parquet import read_partitioned
 from dropzone.sources.feeds import FeedSettings
 
+LOADING_MARK = "_LOADING"
+
 
 def ingest_admitted(job: TracedMove, settings: FeedSettings, output_dir: str) -> DataFrame:
     """Run (or finish) a traced move, then load the feed files it admitted from the archive.
@@ -19,17 +22,28 @@ def ingest_admitted(job: TracedMove, settings: FeedSettings, output_dir: str) ->
     the archive before the run, are not loaded even when their names match
     the feed. Admitted files with equal bytes each load under their own
     stem. Returns the loaded output read back.
+
+    The run counts as complete only when its load is: a call after a stop
+    loads the same files. ``output_dir`` must hold no data before the run; if a
+    stop left it with part of the load, the next call needs another folder.
     """
     spark = job.spark
     pending = job.pending_runs()
     run_dir = pending[0] if pending else job.plan()
-    job.finish(run_dir)
+    job.apply(run_dir)
     admitted = job.decisions(run_dir).where(F.col("admitted") & name_matches("File", settings.name_glob))
-    base = job.archive_dir.rstrip("/") + "/"
     # The run's admitted file names are bounded by one run's listing.
-    paths = [base + r["File"] for r in admitted.select("File").collect()]
-    schema = loaded_schema(spark, settings, paths)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    load_files(spark, settings, paths, output_dir)
-    return read_partitioned(spark, output_dir, schema, settings.partition_column)
+    paths = [filesystem.child(job.archive_dir, row["File"]) for row in admitted.select("File").collect()]
+    mark = f"{run_dir}/{LOADING_MARK}"
+    started = filesystem.path_exists(mark)
+    if started and filesystem.path_exists(f"{output_dir}/_SUCCESS"):
+        schema = scan_and_tag(spark, settings, paths).schema
+        loaded = read_partitioned(spark, output_dir, schema, settings.partition_column)
+    else:
+        if any(not name.startswith(("_", ".")) for name, _ in filesystem.list_names(output_dir)):
+            raise FileExistsError(f"{output_dir} already holds data")
+        if not started:
+            filesystem.write_text(mark, output_dir)
+        loaded = load_files(spark, settings, paths, output_dir, mode="append")
+    job.finish(run_dir)
+    return loaded

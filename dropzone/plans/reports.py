@@ -204,12 +204,14 @@ def size_quantiles(listing: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def renamed_resends(listing_with_checksums: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files whose checksum the ledger recorded under another name, with those names.
 
-    The ledger is reduced to one row per checksum (its distinct names and its
-    row count) before it meets the listing, and the join is salted because
-    many files can share one checksum.
+    Only ledger rows with a listed file's checksum are gathered, as one row per
+    checksum (its distinct names and its row count), before they meet the
+    listing. The join splits checksums that very many files share.
     """
+    listed = listing_with_checksums.select("checksum").distinct()
     per_checksum = (
         ledger.select(F.col("Cheksum").alias("checksum"), "File")
+        .join(listed, "checksum", "left_semi")
         .groupBy("checksum")
         .agg(F.count(F.lit(1)).alias("n_ledger_rows"), F.collect_set("File").alias("_names"))
     )

@@ -11,7 +11,9 @@ A snapshot folder holds Parquet exports named after what they describe:
 
 Inventory snapshots let the admission decision, the audits and the
 reconciliations run as plain distributed queries, without touching the live
-directories. Each ``*_from_snapshot`` function takes ``(spark, folder)``.
+directories. Each ``*_from_snapshot`` function takes ``(spark, folder)`` and, by
+keyword, ``landing_dir`` and ``archive_dir``, the directories the snapshot shows.
+Without them, each is taken to be the deepest folder that holds all its entries.
 """
 
 from __future__ import annotations
@@ -89,134 +91,134 @@ class Snapshot:
 # Landing directory -------------------------------------------------------------
 
 
-def file_stems_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.path_stems(Snapshot(spark, folder).table("landing_files"))
+def file_stems_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.path_stems(Snapshot(spark, folder, **directories).table("landing_files"))
 
 
-def inventory_by_extension_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.inventory_by_extension(Snapshot(spark, folder).landing_listing())
+def inventory_by_extension_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.inventory_by_extension(Snapshot(spark, folder, **directories).landing_listing())
 
 
-def late_deliveries_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.late_deliveries(Snapshot(spark, folder).landing_listing("landed_at"))
+def late_deliveries_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.late_deliveries(Snapshot(spark, folder, **directories).landing_listing("landed_at"))
 
 
-def stem_collisions_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stem_collisions(Snapshot(spark, folder).landing_listing())
+def stem_collisions_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.stem_collisions(Snapshot(spark, folder, **directories).landing_listing())
 
 
-def duplicate_content_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.duplicate_content_groups(Snapshot(spark, folder).landing_with_checksums())
+def duplicate_content_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.duplicate_content_groups(Snapshot(spark, folder, **directories).landing_with_checksums())
 
 
-def size_quantiles_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.size_quantiles(Snapshot(spark, folder).landing_listing())
+def size_quantiles_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.size_quantiles(Snapshot(spark, folder, **directories).landing_listing())
 
 
-def renamed_resends_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def renamed_resends_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return reports.renamed_resends(snap.landing_with_checksums(), snap.ledger())
 
 
 # Admission dry runs ------------------------------------------------------------
 
 
-def classify_files_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).classified().select(
+def classify_files_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return Snapshot(spark, folder, **directories).classified().select(
         "name", "checksum", "name_taken", "checksum_seen", "State", "Message", "admitted"
     )
 
 
-def flag_name_taken_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def flag_name_taken_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return flag_name_taken(snap.landing_listing(), snap.archive()).select("name", "name_taken")
 
 
-def flag_checksum_seen_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).classified().select("name", "checksum", "checksum_seen")
+def flag_checksum_seen_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return Snapshot(spark, folder, **directories).classified().select("name", "checksum", "checksum_seen")
 
 
-def outcome_counts_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return outcome_counts(Snapshot(spark, folder).classified())
+def outcome_counts_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return outcome_counts(Snapshot(spark, folder, **directories).classified())
 
 
-def admitted_twins_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return admitted_twins(Snapshot(spark, folder).classified())
+def admitted_twins_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return admitted_twins(Snapshot(spark, folder, **directories).classified())
 
 
-def trace_rows_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def trace_rows_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return trace_rows(snap.classified(), snap.archive_dir)
 
 
 # Ledger audits -----------------------------------------------------------------
 
 
-def ledger_checksums_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return recorded_checksums(Snapshot(spark, folder).ledger())
+def ledger_checksums_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return recorded_checksums(Snapshot(spark, folder, **directories).ledger())
 
 
-def ledger_outcome_counts_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ledger_outcome_counts(Snapshot(spark, folder).ledger())
+def ledger_outcome_counts_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.ledger_outcome_counts(Snapshot(spark, folder, **directories).ledger())
 
 
-def ledger_repeat_rejections_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ledger_repeat_rejections(Snapshot(spark, folder).ledger())
+def ledger_repeat_rejections_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.ledger_repeat_rejections(Snapshot(spark, folder, **directories).ledger())
 
 
-def ledger_duplicate_rows_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ledger_duplicate_rows(Snapshot(spark, folder).ledger())
+def ledger_duplicate_rows_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.ledger_duplicate_rows(Snapshot(spark, folder, **directories).ledger())
 
 
-def ledger_monthly_outcomes_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ledger_monthly_outcomes(Snapshot(spark, folder).ledger())
+def ledger_monthly_outcomes_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.ledger_monthly_outcomes(Snapshot(spark, folder, **directories).ledger())
 
 
-def checksum_history_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.checksum_history(Snapshot(spark, folder).ledger())
+def checksum_history_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.checksum_history(Snapshot(spark, folder, **directories).ledger())
 
 
-def approx_distinct_checksums_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_checksums(Snapshot(spark, folder).ledger())
+def approx_distinct_checksums_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.approx_distinct_checksums(Snapshot(spark, folder, **directories).ledger())
 
 
-def top_checksums_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_checksums(Snapshot(spark, folder).ledger())
+def top_checksums_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.top_checksums(Snapshot(spark, folder, **directories).ledger())
 
 
-def success_missing_in_archive_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def success_missing_in_archive_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return reports.success_missing_in_archive(snap.ledger(), snap.archive())
 
 
-def archive_orphans_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def archive_orphans_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return reports.archive_orphans(snap.archive(), snap.ledger())
 
 
-def csv_ledger_records_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).csv_records(keep=("ledger_path", "line_no"))
+def csv_ledger_records_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return Snapshot(spark, folder, **directories).csv_records(keep=("ledger_path", "line_no"))
 
 
-def csv_ledger_checksums_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return recorded_checksums(Snapshot(spark, folder).csv_records())
+def csv_ledger_checksums_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return recorded_checksums(Snapshot(spark, folder, **directories).csv_records())
 
 
-def ledger_consistency_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = Snapshot(spark, folder)
+def ledger_consistency_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
     return reports.ledger_consistency(snap.ledger(), snap.csv_records())
 
 
-def migrate_csv_ledger_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def migrate_csv_ledger_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
     """Write the CSV ledger's records into a new ledger table and return the table's rows."""
     location = new_work_dir(spark, "migrated-ledger") + "/table"
     target = TableLedger(name=f"migrated_ledger_{uuid.uuid4().hex[:12]}", location=location)
-    migrate_csv_ledger(Snapshot(spark, folder).csv_records(), target)
+    migrate_csv_ledger(Snapshot(spark, folder, **directories).csv_records(), target)
     return target.read(spark)
 
 
-def feed_settings_validation_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return settings_problems(Snapshot(spark, folder).table("feed_settings"))
+def feed_settings_validation_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return settings_problems(Snapshot(spark, folder, **directories).table("feed_settings"))
 
 
 # Batched and continuous admission ------------------------------------------------
@@ -226,20 +228,20 @@ def _arrival_files(snap: Snapshot) -> DataFrame:
     return snap.landing_with_checksums("landed_at")
 
 
-def stream_admission_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def stream_admission_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
     """Final ledger rows of an admission that traces each arrival day as one batch."""
-    snap = Snapshot(spark, folder)
+    snap = Snapshot(spark, folder, **directories)
     files = _arrival_files(snap).withColumn("batch_day", utc_date("landed_at"))
     decided = batched_admission(files, "batch_day", snap.archive(), recorded_checksums(snap.ledger()))
     return trace_rows(decided, snap.archive_dir, "batch_day")
 
 
-def stream_outcome_counts_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return batch_outcome_counts(stream_admission_from_snapshot(spark, folder))
+def stream_outcome_counts_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return batch_outcome_counts(stream_admission_from_snapshot(spark, folder, **directories))
 
 
 def replay_daily_runs_from_snapshot(
-    spark: SparkSession, folder: str, first_run: str = FIRST_RUN, last_run: str = LAST_RUN
+    spark: SparkSession, folder: str, first_run: str = FIRST_RUN, last_run: str = LAST_RUN, **directories: str
 ) -> DataFrame:
     """A daily schedule of audited moves at 00:00 UTC, replayed over the snapshot.
 
@@ -247,7 +249,7 @@ def replay_daily_runs_from_snapshot(
     sees files that landed strictly before it (unknown arrival times count as
     always).
     """
-    snap = Snapshot(spark, folder)
+    snap = Snapshot(spark, folder, **directories)
     files = _arrival_files(snap)
     seen_by = F.coalesce(F.date_add(utc_date("landed_at"), 1), F.lit(first_run).cast("date"))
     files = files.withColumn("first_run", F.greatest(seen_by, F.lit(first_run).cast("date")))
@@ -255,7 +257,7 @@ def replay_daily_runs_from_snapshot(
     return replay_summary(decided, "first_run", last_run)
 
 
-def arrival_lateness_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_lateness_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
     """Per modification day: on-time files and bytes, and files later than a 48-hour watermark."""
-    listing = Snapshot(spark, folder).landing_listing("landed_at")
+    listing = Snapshot(spark, folder, **directories).landing_listing("landed_at")
     return daily_arrival_counts(arrival_watermarks(listing, 48.0))

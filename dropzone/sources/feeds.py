@@ -12,11 +12,9 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from dropzone.functions.paths import name_matches
 from dropzone.sources.csv import CSV_OPTION_NAMES, parse_schema, read_csv
 
 
@@ -83,9 +81,5 @@ def scan_feed(
 
 
 def _empty(spark: SparkSession, schema: T.StructType | None) -> DataFrame:
-    return spark.createDataFrame([], schema or T.StructType([]))
-
-
-def feed_files(listing: DataFrame, settings: FeedSettings) -> DataFrame:
-    """Rows of a file listing whose names match a feed's glob (case-sensitive)."""
-    return listing.where(name_matches(F.col("name"), settings.name_glob))
+    """A scan of no files, which can be tagged with file names like any other."""
+    return spark.read.schema(schema or T.StructType([])).csv([])

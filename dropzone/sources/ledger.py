@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import (
-    LEDGER_COLUMNS,
     is_ledger_record,
     ledger_columns_from_fields,
     ledger_record_text,
@@ -49,8 +48,3 @@ def read_csv_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def recorded_checksums(ledger: DataFrame) -> DataFrame:
     """Distinct checksums recorded in a ledger, whatever the outcome, as stored (``checksum``)."""
     return ledger.select(F.col("Cheksum").alias("checksum")).where(F.col("checksum").isNotNull()).distinct()
-
-
-def ledger_rows(ledger: DataFrame) -> DataFrame:
-    """The eight ledger columns in ledger order."""
-    return ledger.select(*LEDGER_COLUMNS)

@@ -117,11 +117,12 @@ def snapshot_root(inventory: DataFrame) -> str:
 
     The smallest and largest paths bound all others lexicographically, so their
     common prefix is every path's common prefix; only that one aggregated row
-    reaches the driver.
+    reaches the driver. An empty snapshot gives ''. Where all entries may lie
+    in one subfolder, name the directory instead.
     """
     row = inventory.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        raise ValueError("cannot infer the directory of an empty snapshot")
+    if row["lo"] is None:
+        return ""
     lo, hi = row["lo"], row["hi"]
     size = 0
     while size < min(len(lo), len(hi)) and lo[size] == hi[size]:

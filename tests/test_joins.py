@@ -1,0 +1,10 @@
+from dropzone.operators.joins import salted_lookup
+
+
+def test_lookup_keeps_every_row_once_with_hot_and_null_keys(spark):
+    rows = [(i, "hot") for i in range(50)] + [(50, "rare"), (51, "unknown"), (52, None)]
+    left = spark.createDataFrame(rows, "id int, key string")
+    lookup = spark.createDataFrame([("hot", 1), ("rare", 2), ("unused", 3), (None, 4)], "key string, value int")
+    for hot_rows in (10, 1000):
+        got = {r.id: r.value for r in salted_lookup(left, lookup, "key", ["id"], hot_rows).collect()}
+        assert got == {i: {"hot": 1, "rare": 2}.get(key) for i, key in rows}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from conftest import write
 from dropzone.operators.tagging import tag_file_name
-from dropzone.operators.validation import checked_lines, malformed_counts, settings_problems
-from dropzone.plans.load import file_amount_totals, load_csv_deliveries
+from dropzone.operators.validation import checked_lines, malformed_counts, settings_problems, strict_read_failures, tagged_lines
+from dropzone.plans.load import file_amount_totals, load_csv_deliveries, load_feed, load_with_quarantine
 from dropzone.sinks.parquet import read_partitioned, write_partitioned
 from dropzone.sources.csv import read_csv
 from dropzone.sources.feeds import FeedSettings
@@ -50,16 +50,54 @@ def test_line_numbers_and_malformed_lines(spark, scratch):
     folder = os.path.join(scratch, "feed")
     write(os.path.join(folder, "f_1.csv"), "\r\nid;w\r\n1;5\r\n\r\n2;heavy\r\n3\r\n4;7;x\r\n   \r\n5;")
     write(os.path.join(folder, "f_2.csv"), "id;w\n9;1\n")
+    write(os.path.join(folder, "f_3.csv"), "id;w\n")
     settings = FeedSettings("f", "f_*.csv", {"header": "true", "delimiter": ";"}, "id bigint, w int")
     checked = checked_lines(spark, settings, folder + "/f_*.csv")
     bad = sorted((r.fileName, r.line_no, r.line) for r in checked.where("malformed").collect())
     assert bad == [("f_1", 5, "2;heavy"), ("f_1", 6, "3"), ("f_1", 7, "4;7;x")]
-    counts = {r.fileName: (r.n_lines, r.n_good, r.n_bad) for r in malformed_counts(checked).collect()}
-    assert counts == {"f_1": (5, 2, 3), "f_2": (1, 1, 0)}
+    lines = tagged_lines(spark, settings, folder + "/f_*.csv")
+    counts = {r.fileName: (r.n_lines, r.n_good, r.n_bad) for r in malformed_counts(lines).collect()}
+    assert counts == {"f_1": (5, 2, 3), "f_2": (1, 1, 0), "f_3": (0, 0, 0)}
+    assert {r.fileName: r.fails for r in strict_read_failures(lines).collect()} == {"f_1": True, "f_2": False, "f_3": False}
     dropped = read_csv(spark, folder + "/f_*.csv", {**settings.options, "mode": "DROPMALFORMED"}, settings.schema)
     assert dropped.count() == 3
 
 
+def test_lines_follow_comment_and_charset(spark, scratch):
+    write(os.path.join(scratch, "n.csv"), "# made up\nname;n\nJosé;1\n# more\nZoë;x\n".encode("latin-1"))
+    options = {"header": "true", "delimiter": ";", "comment": "#", "charset": "ISO-8859-1"}
+    settings = FeedSettings("n", "n*.csv", options, "name string, n int")
+    rows = checked_lines(spark, settings, scratch + "/n*.csv").collect()
+    assert sorted((r.line_no, r.name, r.malformed) for r in rows) == [(3, "José", False), (5, "Zoë", True)]
+
+
+def test_line_numbers_of_a_file_in_many_blocks(spark, scratch):
+    write(os.path.join(scratch, "b.csv"), "k\n" + "".join(f"{i}\n" for i in range(2, 20_001)))
+    settings = FeedSettings("b", "b*.csv", {"header": "true"}, "k long")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = checked_lines(spark, settings, scratch + "/b*.csv").select("line_no", "k").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 19_999 and all(r.line_no == r.k for r in rows)
+
+
+def test_day_without_deliveries_loads_nothing(spark, scratch):
+    settings = FeedSettings("f", "f*.csv", {"header": "true"}, "a INT")
+    loaded = load_feed(spark, scratch, settings, os.path.join(scratch, "out"))
+    assert loaded.columns == ["a", "fileName"] and loaded.count() == 0
+
+
+def test_quarantine_takes_the_lines_that_the_load_leaves(spark, scratch):
+    write(os.path.join(scratch, "q.csv"), "a;b\n1;2\nx;3\n4;5\n")
+    settings = FeedSettings("q", "q*.csv", {"header": "true", "delimiter": ";"}, "a int, b int")
+    bad = load_with_quarantine(spark, settings, scratch + "/q*.csv", os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
+    assert [tuple(r) for r in bad.collect()] == [("q", 3, "x;3")]
+    good = read_partitioned(spark, os.path.join(scratch, "good"), settings.schema, "fileName")
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 2, "q"), (4, 5, "q")]
+
+
 def test_settings_validation(spark):
     rows = [
         ("ok", "", "true", ";", "", "", "PERMISSIVE", "", "false", "", "", "", "a INT, `table` DOUBLE", "fileName"),
