@@ -136,6 +136,13 @@ def triple_counts(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFr
     return counted(texts, triples).withColumnRenamed("value", "triple")
 
 
+def summed(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """A table of ``count`` rows, each the sum of those ``rows`` that have its place."""
+    width = rows.shape[1]
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), count * width).reshape(count, width).astype(np.float32)
+
+
 class LogBilinear:
     """The parameters of the model: context vectors, one map for each place before, word vectors and constants."""
 
@@ -173,14 +180,11 @@ class LogBilinear:
             pull = -1 / (1 + np.exp(np.clip(true, -30, 30))) / BATCH
             push = 1 / (1 + np.exp(-np.clip(false, -30, 30))) / BATCH
             slope = pull[:, None] * words[target] + push @ words[noise]
-            slopes = [np.zeros_like(p) for p in self.parameters]
-            np.add.at(slopes[3], target, pull[:, None] * hidden)
-            np.add.at(slopes[3], noise, push.T @ hidden)
-            np.add.at(slopes[4], target, pull)
-            np.add.at(slopes[4], noise, push.sum(0))
-            slopes[1], slopes[2] = a.T @ slope, b.T @ slope
-            np.add.at(slopes[0], second, slope @ far.T)
-            np.add.at(slopes[0], first, slope @ near.T)
+            # The slopes of all rows that were drawn, added up by row.
+            context = summed(np.concatenate([second, first]), np.concatenate([slope @ far.T, slope @ near.T]), STATES)
+            word = summed(target, pull[:, None] * hidden, FREQUENT + 1) + summed(noise, push.T @ hidden, FREQUENT + 1)
+            constant = np.bincount(target, pull, FREQUENT + 1) + np.bincount(noise, push.sum(0), FREQUENT + 1)
+            slopes = [context, a.T @ slope, b.T @ slope, word, constant.astype(np.float32)]
             for parameter, change, total in zip(self.parameters, slopes, past, strict=True):
                 total += (change * BATCH) ** 2
                 parameter -= RATE * change * BATCH / np.sqrt(total)
