@@ -2,11 +2,13 @@
 
 import datetime as dt
 import hashlib
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import STATE_MOVED, STATE_NAME_TAKEN, STATE_REJECTED
+from dropzone.plans.snapshot import Snapshot, replay_daily_runs_from_snapshot
 from dropzone.streaming.admission import batched_admission, replay_summary
 from dropzone.streaming.arrivals import arrival_watermarks, daily_arrival_counts
 
@@ -108,6 +110,33 @@ def test_replay_equals_daily_runs(spark):
     assert got == expected
 
 
+def test_replay_of_a_snapshot_equals_its_daily_runs(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.01")
+    snap = Snapshot(spark, folder)
+    waiting = [(r.name, r.landed, r.checksum) for r in snap.landing_with_checksums("landed_at").select(
+        "name", F.unix_seconds("landed_at").alias("landed"), "checksum").collect()]
+    archive = {r.name for r in snap.archive().select("name").collect()}
+    ledger = {r.Cheksum for r in snap.ledger().select("Cheksum").collect()}
+    first, last = dt.date(2026, 3, 2), dt.date(2026, 6, 29)
+    expected = {}
+    for today in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
+        start = dt.datetime(today.year, today.month, today.day, tzinfo=UTC).timestamp()
+        listed = [f for f in waiting if f[1] is None or f[1] < start]
+        states = {
+            name: STATE_REJECTED if checksum in ledger else STATE_NAME_TAKEN if name in archive else STATE_MOVED
+            for name, _, checksum in listed
+        }
+        for name, state in states.items():
+            seen, _, n_rows, _ = expected.get(name, (today, None, 0, None))
+            expected[name] = (seen, today if state == STATE_MOVED else None, n_rows + 1, state)
+        moved = {name for name, state in states.items() if state == STATE_MOVED}
+        ledger |= {checksum for _, _, checksum in listed}
+        archive |= moved
+        waiting = [f for f in waiting if f[0] not in moved]
+    got = {r.name: (r.first_run, r.moved_on, r.n_rows, r.final_state) for r in replay_daily_runs_from_snapshot(spark, folder).collect()}
+    assert got == expected and any(n_rows > 1 for _, _, n_rows, _ in got.values())
+
+
 def test_arrival_watermarks_equal_brute_force(spark):
     rows = made_up_files(seed=3, n=250)
     df = spark.createDataFrame(rows, SCHEMA)
