@@ -93,6 +93,14 @@ def test_default_typing_reads_text_with_header_names(spark, scratch):
     assert sorted(tuple(v or "" for v in r) for r in df.collect()) == [("Ilse", "", "041"), ("Ode; jun.", "Brandt", "7")]
 
 
+def test_inferred_types_and_compressed_files(spark, scratch):
+    path = os.path.join(scratch, "stock.csv.gz")
+    write(path, gzip.compress(b"sku;count;price;checked\n007;12;1.50;true\n8;;2;false\n"))
+    df = read_csv(spark, path, {"header": "true", "delimiter": ";", "inferSchema": "true"})
+    assert dict(df.dtypes) == {"sku": "int", "count": "int", "price": "double", "checked": "boolean"}
+    assert sorted(map(tuple, df.collect())) == [(7, 12, 1.5, True), (8, None, 2.0, False)]
+
+
 def test_listed_files_are_exact_names_and_must_exist(spark, scratch):
     settings = FeedSettings("f", "f*.csv", {"header": "true"}, "a INT")
     write(os.path.join(scratch, "f_[9].csv"), "a\n1\n")
