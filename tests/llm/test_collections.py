@@ -11,8 +11,9 @@ from dropzone.llm.decontamination import find_contamination
 from dropzone.llm.fm_index import FmIndex
 from dropzone.llm.language_model import score_texts
 from dropzone.llm.license_scan import scan_licenses
-from dropzone.llm.near_duplicates import common_length, keep_first_of_class, near_duplicate_classes
+from dropzone.llm.near_duplicates import SIMILARITY, common_length, keep_first_of_class, near_duplicate_classes, shingles, similarity
 from dropzone.llm.repeated_passages import WINDOW, remove_repeated_passages, whole_characters
+from dropzone.llm.word_hashes import HashedTexts
 
 
 def words(seed, count):
@@ -63,6 +64,25 @@ def test_near_duplicates(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_on_one_template(spark):
+    template, texts = words(20, 400), []
+    for pair in range(60):
+        common = template[:]
+        common[pair * 6 : pair * 6 + 10] = words(100 + pair, 10)
+        for copy in range(2):
+            start = (pair * 6 + 60 + copy * 150) % 380
+            texts.append(" ".join([*common[:start], *words(1000 + pair * 2 + copy, 16), *common[start + 16 :]]))
+    hashed = shingles(HashedTexts([text.encode() for text in texts]))
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if similarity(hashed[i], hashed[j]) >= SIMILARITY]
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    assert len(set(smallest)) == 58
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id: row.class_id for row in found.collect()} == dict(enumerate(smallest))
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared, tail = "é".join(words(5, 60)), " ".join(words(6, 50))
     texts = ["a " + shared + " b", shared[9:] + tail, tail + " end", "z" * 450, "short", None, "", " ".join(words(7, 90)) + "é" * 60]
