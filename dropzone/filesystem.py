@@ -84,12 +84,22 @@ def ensure_dir(uri: str) -> None:
 
 
 def write_text(uri: str, text: str) -> None:
-    """Write a small text file (markers and headers); fails if it exists."""
+    """Write a small text file (markers and headers), which appears whole or not at all; fails if it exists."""
     filesystem, path = resolve(uri)
     if exists(filesystem, path):
         raise FileExistsError(uri)
-    with filesystem.open_output_stream(path, compression=None) as out:
+    folder, name = path.rsplit("/", 1)
+    temp = f"{folder}/.{name}.writing"
+    with filesystem.open_output_stream(temp, compression=None) as out:
         out.write(text.encode("utf-8"))
+    filesystem.move(temp, path)
+
+
+def read_text(uri: str) -> str:
+    """Text of a small file that :func:`write_text` wrote."""
+    filesystem, path = resolve(uri)
+    with filesystem.open_input_stream(path, compression=None) as source:
+        return source.read().decode("utf-8")
 
 
 def path_exists(uri: str) -> bool:
@@ -97,6 +107,11 @@ def path_exists(uri: str) -> bool:
     return exists(filesystem, path)
 
 
+def is_file(uri: str) -> bool:
+    filesystem, path = resolve(uri)
+    return filesystem.get_file_info(path).type == pafs.FileType.File
+
+
 def list_names(uri: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly in a small directory, such as a run folder."""
     filesystem, path = resolve(uri)

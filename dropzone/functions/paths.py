@@ -44,7 +44,7 @@ def glob_to_regex(glob: str) -> str:
 
     Matching is case-sensitive, and every other character is literal.
     """
-    out = ["^"]
+    out = ["(?s)^"]
     for ch in glob:
         if ch == "*":
             out.append(".*")
@@ -73,6 +73,16 @@ def source_file_stem() -> Column:
     return strip_last_extension(F.col("_metadata.file_name"))
 
 
+def source_file_name() -> Column:
+    """Name of the file each scanned row came from, as the directory lists it."""
+    return decoded_name(F.col("_metadata.file_name"))
+
+
+def decoded_name(name: Column | str) -> Column:
+    """A URI-encoded name as the directory lists it; a '+' in it stands for itself."""
+    return F.url_decode(F.regexp_replace(as_column(name), r"\+", "%2B"))
+
+
 def register_file_name_function(spark: SparkSession, name: str = "file_name") -> None:
     """Register a SQL function ``file_name(path)`` that returns a path's stem.
 

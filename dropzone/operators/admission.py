@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import ledger_date_text, outcome_message, outcome_state
-from dropzone.operators.joins import salted_lookup
 
 
 def flag_name_taken(files: DataFrame, archive_entries: DataFrame) -> DataFrame:
@@ -36,14 +35,12 @@ def flag_name_taken(files: DataFrame, archive_entries: DataFrame) -> DataFrame:
 def flag_checksum_seen(files: DataFrame, known_checksums: DataFrame) -> DataFrame:
     """Add ``checksum_seen``: the file's checksum equals, as exact text, a known checksum.
 
-    ``known_checksums`` has a ``checksum`` column (repeats allowed). The flag
-    comes from a join that splits very common checksums, so the many files
-    sharing one (empty markers) do not all land in one task.
+    ``known_checksums`` has a ``checksum`` column (repeats allowed), of which the
+    join sees one row per value. A checksum that very many files share (that of
+    empty markers) is split over several tasks by adaptive execution.
     """
     flags = known_checksums.select("checksum").distinct().withColumn("checksum_seen", F.lit(True))
-    return salted_lookup(files, flags, "checksum", ["path"]).withColumn(
-        "checksum_seen", F.coalesce(F.col("checksum_seen"), F.lit(False))
-    )
+    return files.join(flags, "checksum", "left").withColumn("checksum_seen", F.coalesce("checksum_seen", F.lit(False)))
 
 
 def classify_files(

@@ -9,7 +9,10 @@ each side first, so no ledger row is paired with more than one other row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import hashlib
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import (
@@ -21,11 +24,11 @@ from dropzone.functions.ledger import (
     parse_ledger_date,
     utc_date,
 )
-from dropzone.functions.paths import extension, file_stem
-from dropzone.operators.joins import salted_lookup
+from dropzone.functions.paths import extension, file_stem, name_matches
 
 MOVED_PREFIX = "MOVE SUCCESS"
 REJECTED_PREFIX = "MOVE FAILED"
+EMPTY_CHECKSUM = hashlib.md5(b"").hexdigest()
 
 
 # Ledger reports ----------------------------------------------------------------
@@ -143,6 +146,28 @@ def ledger_consistency(table_ledger: DataFrame, csv_records: DataFrame) -> DataF
     ).where(F.col("n_table") != F.col("n_csv"))
 
 
+def archive_growth(ledger: DataFrame) -> DataFrame:
+    """Files and bytes that audited moves archived per month, with totals up to each month.
+
+    Rows with the same name and checksum are one archived file. Its size is the
+    largest one recorded, and its month that of its earliest readable date. Files
+    without a date stand first, in a month of null, so every total holds them.
+    """
+    files = ledger.where(F.col("State") == STATE_MOVED).groupBy("File", "Cheksum").agg(
+        F.max(digits_only_size("Size")).alias("size"), F.min(parse_ledger_date("LastModifiedDate")).alias("dated")
+    )
+    months = files.groupBy(F.trunc(utc_date("dated"), "month").alias("month")).agg(
+        F.count("*").alias("n_files"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("n_bytes"),
+        F.count_if(F.col("size").isNull()).alias("n_unsized"),
+    )
+    # One row for each month, so a single task can add them up.
+    so_far = Window.orderBy(F.asc_nulls_first("month"))
+    return months.select(
+        "*", F.sum("n_files").over(so_far).alias("total_files"), F.sum("n_bytes").over(so_far).alias("total_bytes")
+    )
+
+
 # Landing reports ---------------------------------------------------------------
 
 
@@ -206,7 +231,7 @@ def renamed_resends(listing_with_checksums: DataFrame, ledger: DataFrame) -> Dat
 
     Only ledger rows with a listed file's checksum are gathered, as one row per
     checksum (its distinct names and its row count), before they meet the
-    listing. The join splits checksums that very many files share.
+    listing.
     """
     listed = listing_with_checksums.select("checksum").distinct()
     per_checksum = (
@@ -215,10 +240,54 @@ def renamed_resends(listing_with_checksums: DataFrame, ledger: DataFrame) -> Dat
         .groupBy("checksum")
         .agg(F.count(F.lit(1)).alias("n_ledger_rows"), F.collect_set("File").alias("_names"))
     )
-    joined = salted_lookup(listing_with_checksums.select("path", "name", "checksum"), per_checksum, "checksum", ["path"])
     previous = F.sort_array(F.array_remove(F.col("_names"), F.col("name")))
     return (
-        joined.where(F.col("_names").isNotNull())
+        listing_with_checksums.select("name", "checksum")
+        .join(per_checksum, "checksum")
         .select("name", "checksum", previous.alias("previous_names"), "n_ledger_rows")
         .where(F.size("previous_names") > 0)
     )
+
+
+def landing_backlog(classified: DataFrame, feed_globs: dict[str, str], as_of: dt.datetime) -> DataFrame:
+    """Waiting files per feed and age, and how many of them an audited move will never take.
+
+    ``classified`` has ``landed_at`` besides the columns of a classified listing.
+    A file counts under every feed whose name pattern it matches, or under null.
+    """
+    matching = F.array_compact(F.array(*[F.when(name_matches("name", glob), F.lit(feed)) for feed, glob in feed_globs.items()]))
+    waited = (F.unix_micros(F.lit(as_of)) - F.unix_micros("landed_at")) / 86_400_000_000
+    age = (
+        F.when(F.col("landed_at").isNull(), "unknown")
+        .when(waited < 1, "under 1 day")
+        .when(waited < 7, "1 to 7 days")
+        .when(waited < 30, "7 to 30 days")
+        .otherwise("30 days or more")
+    )
+    files = classified.select(F.explode_outer(matching).alias("feed"), age.alias("age"), "length", "admitted", "landed_at")
+    return files.groupBy("feed", "age").agg(
+        F.count("*").alias("n_files"),
+        F.sum("length").alias("n_bytes"),
+        F.count_if(~F.col("admitted")).alias("n_stuck"),
+        F.min("landed_at").alias("oldest_landed_at"),
+    )
+
+
+def rejected_but_never_archived(classified: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files that every audited move rejects although their content is not in the archive.
+
+    Their checksum has no successful ledger row, in whatever case it was written,
+    and no waiting file with the same bytes is admitted. Empty files are left out.
+    ``n_ledger_rows`` counts the ledger rows with the checksum.
+    """
+    stuck = classified.where(~F.col("admitted") & (F.col("checksum") != EMPTY_CHECKSUM))
+    rescued = classified.where("admitted").select("checksum").distinct()
+    history = ledger.groupBy(F.lower("Cheksum").alias("checksum")).agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("State") == STATE_MOVED).alias("moved")
+    )
+    return (
+        stuck.join(rescued, "checksum", "left_anti")
+        .join(history, "checksum", "left")
+        .where(~F.coalesce("moved", F.lit(False)))
+        .select("name", "checksum", "length", "name_taken", F.coalesce("rows", F.lit(0)).alias("n_ledger_rows"))
+    )

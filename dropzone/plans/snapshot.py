@@ -7,7 +7,8 @@ A snapshot folder holds Parquet exports named after what they describe:
 - ``destination_entries``: the entries of the archive directory;
 - ``trace_ledger``: the table ledger's rows;
 - ``trace_csv_lines``: the CSV ledger's raw lines (``ledger_path, line_no, line``);
-- ``feed_settings``: one row of reader settings per feed.
+- ``feed_settings``: one row of reader settings per feed;
+- ``move_runs``: when the audited move ran.
 
 Inventory snapshots let the admission decision, the audits and the
 reconciliations run as plain distributed queries, without touching the live
@@ -18,6 +19,7 @@ Without them, each is taken to be the deepest folder that holds all its entries.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import cached_property
 
@@ -25,20 +27,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import utc_date
-from dropzone.streaming.admission import batch_outcome_counts, batched_admission, replay_summary
+from dropzone.streaming.admission import batch_outcome_counts, batched_admission
 from dropzone.streaming.arrivals import arrival_watermarks, daily_arrival_counts
 
 from dropzone.operators.validation import settings_problems
 from dropzone.operators.admission import admitted_twins, classify_files, flag_name_taken, outcome_counts, trace_rows
 from dropzone.plans import reports
+from dropzone.plans.schedule import daily_histories, daily_runs, planned_rows
 from dropzone.sinks.ledger import TableLedger, migrate_csv_ledger
 from dropzone.session import new_work_dir
 from dropzone.sources.checksums import content_checksum
+from dropzone.sources.feeds import read_feed_settings
 from dropzone.sources.ledger import parse_ledger_lines, recorded_checksums
 from dropzone.sources.listing import inventory_listing, snapshot_root
 
 # The days of the first and last planned run of the daily move.
 FIRST_RUN, LAST_RUN = "2026-03-02", "2026-06-29"
+# When the landing directory was listed.
+BACKLOG_TIME = dt.datetime(2026, 6, 29, tzinfo=dt.timezone.utc)
 
 
 class Snapshot:
@@ -84,8 +90,8 @@ class Snapshot:
     def csv_records(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return parse_ledger_lines(self.table("trace_csv_lines"), keep=keep)
 
-    def classified(self) -> DataFrame:
-        return classify_files(self.landing_with_checksums(), self.archive(), recorded_checksums(self.ledger()))
+    def classified(self, *extra: str) -> DataFrame:
+        return classify_files(self.landing_with_checksums(*extra), self.archive(), recorded_checksums(self.ledger()))
 
 
 # Landing directory -------------------------------------------------------------
@@ -221,6 +227,21 @@ def feed_settings_validation_from_snapshot(spark: SparkSession, folder: str, **d
     return settings_problems(Snapshot(spark, folder, **directories).table("feed_settings"))
 
 
+def archive_growth_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    return reports.archive_growth(Snapshot(spark, folder, **directories).ledger())
+
+
+def landing_backlog_from_snapshot(spark: SparkSession, folder: str, as_of: dt.datetime = BACKLOG_TIME, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
+    globs = {name: feed.name_glob for name, feed in read_feed_settings(snap.table("feed_settings")).items()}
+    return reports.landing_backlog(snap.classified("landed_at"), globs, as_of)
+
+
+def never_archived_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    snap = Snapshot(spark, folder, **directories)
+    return reports.rejected_but_never_archived(snap.classified(), snap.ledger())
+
+
 # Batched and continuous admission ------------------------------------------------
 
 
@@ -249,12 +270,18 @@ def replay_daily_runs_from_snapshot(
     sees files that landed strictly before it (unknown arrival times count as
     always).
     """
+    rows = _planned(spark, folder, daily_runs(spark, first_run, last_run), **directories)
+    return daily_histories(rows)
+
+
+def _planned(spark: SparkSession, folder: str, runs: DataFrame, **directories: str) -> DataFrame:
     snap = Snapshot(spark, folder, **directories)
-    files = _arrival_files(snap)
-    seen_by = F.coalesce(F.date_add(utc_date("landed_at"), 1), F.lit(first_run).cast("date"))
-    files = files.withColumn("first_run", F.greatest(seen_by, F.lit(first_run).cast("date")))
-    decided = batched_admission(files, "first_run", snap.archive(), recorded_checksums(snap.ledger()))
-    return replay_summary(decided, "first_run", last_run)
+    return planned_rows(_arrival_files(snap), runs, snap.archive(), recorded_checksums(snap.ledger()))
+
+
+def planned_runs_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    """The ledger rows that each run in the table ``move_runs`` appends, worked out without moving a file."""
+    return _planned(spark, folder, Snapshot(spark, folder).table("move_runs"), **directories)
 
 
 def arrival_lateness_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:

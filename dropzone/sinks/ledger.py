@@ -3,12 +3,14 @@
 Both stores are append-only. A table ledger is a catalog table created on
 first use; a CSV ledger is a folder to which each run adds new part files,
 so no existing file is ever rewritten and concurrent tasks never write to one
-file.
+file. A ledger that so far was one CSV file goes on as that file, which is then
+only read, and a folder for the new rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,14 @@ class TableLedger:
     def checksums(self, spark: SparkSession) -> DataFrame:
         return recorded_checksums(self.read(spark))
 
+    def files(self, spark: SparkSession) -> list[str]:
+        """The data files that hold the ledger now."""
+        return [unquote(path) for path in self.read(spark).inputFiles()]
+
+    def count_in(self, spark: SparkSession, files: list[str]) -> int:
+        """Records in some of the ledger's files."""
+        return spark.read.parquet(*files).count()
+
     def append(self, rows: DataFrame) -> None:
         """Append records; columns bind by position, so they are selected in ledger order."""
         rows.select(*LEDGER_COLUMNS).write.insertInto(self.name)
@@ -44,22 +54,44 @@ class TableLedger:
 
 @dataclass(frozen=True)
 class CsvLedger:
-    """A ledger kept as a folder of ';'-separated files with a header line each."""
+    """A ledger kept as a folder of ';'-separated files with a header line each.
+
+    ``history`` is an older ledger file, or a folder of them, that counts as part
+    of the ledger but is never written.
+    """
 
     folder: str
+    history: str | None = None
+
+    @classmethod
+    def taking_over(cls, file: str) -> CsvLedger:
+        """A ledger that goes on from one existing file; new rows go to the folder ``<file>.rows`` beside it."""
+        return cls(file + ".rows", file)
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the folder, and a header-only file when it holds no ledger file yet."""
+        if filesystem.is_file(self.folder):
+            raise NotADirectoryError(f"{self.folder} is one file; CsvLedger.taking_over goes on from it")
+        if self.history and not filesystem.path_exists(self.history):
+            raise FileNotFoundError(self.history)
         filesystem.ensure_dir(self.folder)
         if not filesystem.has_visible_files(self.folder):
             filesystem.write_text(f"{self.folder.rstrip('/')}/trace_header.csv", LEDGER_CSV_HEADER + "\n")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_csv_ledger(spark, self.folder)
+        return read_csv_ledger(spark, [self.folder, self.history] if self.history else self.folder)
 
     def checksums(self, spark: SparkSession) -> DataFrame:
         return recorded_checksums(self.read(spark))
 
+    def files(self, spark: SparkSession) -> list[str]:
+        """The files in the ledger's folder now."""
+        return [unquote(path) for path in spark.read.text(self.folder).inputFiles()]
+
+    def count_in(self, spark: SparkSession, files: list[str]) -> int:
+        """Records in some of the ledger's files."""
+        return read_csv_ledger(spark, files).count()
+
     def append(self, rows: DataFrame) -> None:
         """Add the records as new files, each starting with the header line.
 

@@ -34,12 +34,12 @@ def parse_ledger_lines(lines: DataFrame, line_column: str = "line", keep: tuple[
     return records.select(*keep, *ledger_columns_from_fields(fields))
 
 
-def read_csv_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the CSV ledger files in ``folder``, with ``ledger_path``.
+def read_csv_ledger(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """All records of CSV ledger files, given as files or folders, with ``ledger_path``.
 
     Hidden files ('.' or '_' first, such as write markers) are skipped.
     """
-    lines = spark.read.text(folder).select(
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("ledger_path"), F.col("value").alias("line")
     )
     return parse_ledger_lines(lines, keep=("ledger_path",))

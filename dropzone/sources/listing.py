@@ -73,9 +73,8 @@ def list_entries(spark: SparkSession, directories: str | list[str]) -> DataFrame
     the driver. Modification times are kept to the millisecond.
     """
     dirs = [directories] if isinstance(directories, str) else list(directories)
-    seed = spark.createDataFrame([(d,) for d in dirs], "directory string").repartition(
-        max(1, len(dirs))
-    )
+    names = F.array(*[F.lit(d) for d in dirs])
+    seed = spark.range(0, len(dirs), 1, max(1, len(dirs))).select(F.get(names, F.col("id").cast("int")).alias("directory"))
     return seed.mapInArrow(_list_batches, MANIFEST_SCHEMA)
 
 

@@ -1,10 +1,11 @@
 """Lateness of arrivals against an event-time watermark.
 
-Files are taken in arrival order (``landed_at``; unknown arrival times come
-first). The watermark a file meets is the greatest modification time among
+Files are taken in arrival order (``landed_at``). The watermark a file meets is the greatest modification time among
 files that arrived strictly earlier, minus an allowed delay; a file older
 than its watermark is late. This is the watermark a streaming aggregation
-over arrivals keeps when each arrival time forms its own micro-batch.
+over arrivals keeps when each arrival time forms its own micro-batch. A file
+whose arrival time is unknown has no place in that order: it meets no watermark,
+so it is never late, and it moves no other file's watermark.
 
 The running maximum is computed in two levels so that no task holds the
 whole history: a prefix maximum over arrival days (one row per day), then a
@@ -22,10 +23,8 @@ from dropzone.functions.ledger import utc_date
 
 def arrival_watermarks(listing: DataFrame, delay_hours: float = 48.0) -> DataFrame:
     """Add ``watermark`` (null when nothing arrived earlier) and ``late`` to each listed file."""
-    day = F.coalesce(utc_date("landed_at"), F.lit("0001-01-01").cast("date"))
-    at = F.coalesce(F.col("landed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
-    keyed = listing.withColumn("_day", day).withColumn("_at", at)
-    per_instant = keyed.groupBy("_day", "_at").agg(F.max("modification_time").alias("_max_at"))
+    keyed = listing.withColumn("_day", utc_date("landed_at")).withColumn("_at", F.col("landed_at"))
+    per_instant = keyed.where(F.col("_at").isNotNull()).groupBy("_day", "_at").agg(F.max("modification_time").alias("_max_at"))
     per_day = per_instant.groupBy("_day").agg(F.max("_max_at").alias("_max_day"))
     before_day = per_day.withColumn(
         "_before_day",
@@ -43,7 +42,7 @@ def arrival_watermarks(listing: DataFrame, delay_hours: float = 48.0) -> DataFra
         ),
     )
     return (
-        keyed.join(marks, ["_day", "_at"])
+        keyed.join(marks, ["_day", "_at"], "left")
         .withColumn("late", F.coalesce(F.col("modification_time") < F.col("watermark"), F.lit(False)))
         .drop("_day", "_at")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dropzone.functions.ledger import STATE_MOVED, STATE_NAME_TAKEN, STATE_REJECTED
 from dropzone.plans.snapshot import Snapshot, replay_daily_runs_from_snapshot
-from dropzone.streaming.admission import batched_admission, replay_summary
+from dropzone.plans.schedule import daily_histories, daily_runs, planned_rows
+from dropzone.streaming.admission import batched_admission
 from dropzone.streaming.arrivals import arrival_watermarks, daily_arrival_counts
 
 UTC = dt.timezone.utc
@@ -78,6 +79,7 @@ def test_replay_equals_daily_runs(spark):
     first, last = dt.date(2026, 3, 2), dt.date(2026, 3, 21)
 
     def first_run(r):
+        # A file that lands at midnight is not there before the run of that moment.
         return first if r[4] is None else max(first, day(r[4]) + dt.timedelta(days=1))
 
     # Brute force: every run re-lists what is still in the landing folder.
@@ -97,15 +99,14 @@ def test_replay_equals_daily_runs(spark):
                 last_state[r[1]] = STATE_NAME_TAKEN if taken and not seen else STATE_REJECTED
             ledger.add(r[5])
         d += dt.timedelta(days=1)
-    files = spark.createDataFrame(rows, SCHEMA).withColumn(
-        "first_run",
-        F.greatest(F.coalesce(F.date_add(F.to_date("landed_at"), 1), F.lit(str(first)).cast("date")), F.lit(str(first)).cast("date")),
-    )
-    decided = batched_admission(
-        files, "first_run", spark.createDataFrame([(n,) for n in archive], "name string"),
+    # A file that lands after the last run is never seen.
+    late = ("/l/late", "late", 4, dt.datetime(2026, 4, 1, tzinfo=UTC), dt.datetime(2026, 4, 1, tzinfo=UTC), "0" * 32)
+    planned = planned_rows(
+        spark.createDataFrame([*rows, late], SCHEMA), daily_runs(spark, str(first), str(last)),
+        spark.createDataFrame([(n,) for n in archive], "name string"),
         spark.createDataFrame([(c,) for c in history], "checksum string"),
     )
-    got = {r.name: (r.first_run, r.moved_on, r.n_rows, r.final_state) for r in replay_summary(decided, "first_run", str(last)).collect()}
+    got = {r.name: (r.first_run, r.moved_on, r.n_rows, r.final_state) for r in daily_histories(planned).collect()}
     expected = {n: (first_seen[n], moved.get(n), counts[n], last_state[n]) for n in first_seen}
     assert got == expected
 
@@ -139,15 +140,14 @@ def test_replay_of_a_snapshot_equals_its_daily_runs(spark, tables_root):
 
 def test_arrival_watermarks_equal_brute_force(spark):
     rows = made_up_files(seed=3, n=250)
-    df = spark.createDataFrame(rows, SCHEMA)
-    marked = {r.name: r.late for r in arrival_watermarks(df, 48.0).collect()}
-    floor = dt.datetime(1, 1, 1, tzinfo=UTC)
+    # Files that landed at an unknown time are never late and hold no other file back.
+    rows.append(("/l/x", "x", 1, dt.datetime(2030, 1, 1, tzinfo=UTC), None, ""))
     expected = {}
     for r in rows:
-        key = r[4] or floor
-        earlier = [o[3] for o in rows if (o[4] or floor) < key]
+        earlier = [o[3] for o in rows if r[4] and o[4] and o[4] < r[4]]
         mark = max(earlier) - dt.timedelta(hours=48) if earlier else None
         expected[r[1]] = mark is not None and r[3] < mark
-    assert marked == expected
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {r.name: r.late for r in arrival_watermarks(df, 48.0).collect()} == expected
     counts = {r.day: (r.n_files, r.n_bytes, r.n_late) for r in daily_arrival_counts(arrival_watermarks(df, 48.0)).collect()}
     assert sum(v[0] + v[2] for v in counts.values()) == len(rows)
