@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from dropzone.llm.columns import id_remainder
 from dropzone.llm.decontamination import find_contamination
+from dropzone.llm.fingerprint_stability import fingerprint_stability
 from dropzone.llm.language_id import identify_languages, learn_profiles
 from dropzone.llm.language_model import score_texts
 from dropzone.llm.near_duplicates import near_duplicate_classes
 from dropzone.llm.piece_encoding import encode_and_decode
 from dropzone.llm.repeated_passages import remove_repeated_passages
-from dropzone.llm.toxicity import learn_toxicity, score_toxicity
+from dropzone.llm.sequence_packing import pack_documents
+from dropzone.llm.toxicity import labelled_texts, learn_toxicity, score_toxicity
 from dropzone.llm.url_filter import SiteRule, filter_urls
 
 SITE_RULES = (
@@ -45,8 +47,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     documents = read(spark, tables, "documents").select("doc_id", "text")
     documents = documents.withColumn("held_out", id_remainder("doc_id", 4) == TEST_PART)
-    labels = read(spark, tables, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(documents.where("not held_out").join(labels, "doc_id"))
+    labels = read(spark, tables, "labels")
+    model = learn_toxicity(labelled_texts(documents, labels.where(id_remainder("doc_id", 4) != TEST_PART)))
     return score_toxicity(documents, model).drop("text")
 
 
@@ -88,12 +90,22 @@ def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def fingerprint_likeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to those of an edited copy and of the next document."""
+    return fingerprint_stability(read(spark, tables, "documents"))
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     documents = read(spark, tables, "documents").select("doc_id", "text")
     return near_duplicate_classes(documents).drop("text", "class_key")
 
 
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences."""
+    return pack_documents(read(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The log chance of each document, by a model learned from six sevenths of them."""
     documents = read(spark, tables, "documents").select("doc_id", "text")

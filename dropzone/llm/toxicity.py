@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.llm.columns import quoted, with_fields
+from dropzone.llm.columns import quoted, saved, with_fields
 
 # Names of groups, each list from one kind of identity; a name is swapped within its list.
 IDENTITY_TERMS = (
@@ -67,55 +67,83 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+class Presence:
+    """Which features each text holds, as a sparse matrix of ones."""
+
+    def __init__(self, rows: list[list[int]], width: int):
+        self.width = width
+        self.count = len(rows)
+        self.owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+        self.feature = np.fromiter((i for row in rows for i in row), np.int64, len(self.owner))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its features' weights."""
+        return np.bincount(self.owner, weights[self.feature], self.count)
+
+    def back(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the values of the texts that hold it."""
+        return np.bincount(self.feature, values[self.owner], self.width)
+
+
 def fit_logistic(
-    x: np.ndarray, y: np.ndarray, differences: np.ndarray, penalty: float, ridge: float, rounds: int = 400
+    x: Presence, y: np.ndarray, firsts: Presence, others: Presence, penalty: float, ridge: float, rounds: int = 400
 ) -> tuple[np.ndarray, float]:
-    """Weights and constant for the loss with the penalty on score differences, by accelerated descent."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    d = np.column_stack([differences, np.zeros(len(differences), x.dtype)])
-    n = max(1, len(x))
-    shrink = np.r_[np.full(x.shape[1] - 1, ridge), 0].astype(x.dtype)
+    """Weights and constant for the loss with the penalty on score differences, by accelerated descent.
+
+    ``firsts`` and ``others`` hold the pairs of texts that should score alike.
+    """
+    n = max(1, x.count)
 
-    def curvature(v: np.ndarray) -> np.ndarray:
-        return x.T @ (x @ v) / (4 * n) + 2 * penalty * d.T @ (d @ v) / n + shrink * v
+    def slope(w: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        apart = firsts.times(w[:-1]) - others.times(w[:-1])
+        weights = x.back(errors) / n + 2 * penalty * (firsts.back(apart) - others.back(apart)) / n + ridge * w[:-1]
+        return np.append(weights, errors.sum() / n)
 
-    v = np.ones(x.shape[1], x.dtype)
+    v = np.ones(x.width + 1)
     for _ in range(20):
-        v = curvature(v / np.linalg.norm(v))
+        v /= np.linalg.norm(v)
+        v = slope(v, (x.times(v[:-1]) + v[-1]) / 4)
     step = 1 / (1.1 * np.linalg.norm(v))
-    w = look = np.zeros(x.shape[1], x.dtype)
+    w = look = np.zeros(x.width + 1)
     for k in range(rounds):
-        chance = 1 / (1 + np.exp(-x @ look))
-        slope = x.T @ (chance - y) / n + 2 * penalty * d.T @ (d @ look) / n + shrink * look
-        after = look - step * slope
+        after = look - step * slope(look, 1 / (1 + np.exp(-x.times(look[:-1]) - look[-1])) - y)
         look = after + k / (k + 3) * (after - w)
         w = after
     return w[:-1], float(w[-1])
 
 
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id", most: int = 20_000
+) -> DataFrame:
+    """About ``most`` of the labelled documents at most, as ``text`` and ``toxic``, picked by a hash of the id.
+
+    ``labels`` has an id and a label for each labelled document; the picked ones
+    are few enough for every task to hold, so no text is shuffled.
+    """
+    known = labels.select(quoted(doc_id).alias("id"), quoted(label).cast("int").alias("toxic")).dropna()
+    part = int(min(1.0, most / max(1, known.count())) * (1 << 20))
+    picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < part)
+    return documents.select(quoted(doc_id).alias("id"), quoted(text).alias("text")).join(F.broadcast(picked), "id").select("text", "toxic")
+
+
 def learn_toxicity(
     examples: DataFrame,
     text: str = "text",
     label: str = "toxic",
     groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    most_examples: int = 20_000,
-    most_features: int = 1500,
+    sure: float = 4.0,
     penalty: float = 1.0,
     ridge: float = 1e-4,
 ) -> ToxicityModel:
-    """A model from labelled texts; rows whose text or label is null teach nothing.
+    """A model from labelled texts, which one process must be able to hold (see :func:`labelled_texts`).
 
-    At most about ``most_examples`` rows are read, picked by a hash of the text.
-    Equal texts count once, as toxic if one of them is.
-    The features kept are the ``most_features`` whose presence differs most
-    between the labels, and all group names.
+    Rows whose text or label is null teach nothing. Equal texts count once, as
+    toxic if one of them is. The features kept are all those in at least three
+    texts whose share among toxic and clean texts differs by ``sure`` standard
+    errors or more, and all group names.
     """
     known = examples.select(quoted(text).alias("text"), quoted(label).cast("int").alias("label")).dropna()
-    total = known.count()
-    if not total:
-        return ToxicityModel({}, 0.0)
-    part = F.lit(int(min(1.0, most_examples / total) * (1 << 20)))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part).groupBy("text").agg(F.max("label").alias("label"))
+    picked = saved(known.groupBy("text").agg(F.max("label").alias("label")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,16 +159,18 @@ def learn_toxicity(
         .groupBy("name")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
+    counted = saved(counted, "features")
     sizes = counted.where("name = ''").first()
     if not sizes or not sizes.clean or not sizes.toxic:
-        sure = 0.0 if not sizes or sizes.clean == sizes.toxic else 30.0 if sizes.toxic else -30.0
-        return ToxicityModel({}, sure)
-    # The square root of chi-squared of the two shares, up to a constant factor.
-    gap = F.abs(F.col("toxic") / sizes.toxic - F.col("clean") / sizes.clean)
+        always = 0.0 if not sizes or sizes.clean == sizes.toxic else 30.0 if sizes.toxic else -30.0
+        return ToxicityModel({}, always)
     names = [name for group in groups for name in group]
-    wanted = counted.where(F.col("name") != "").withColumn("gap", gap / F.sqrt(F.col("toxic") + F.col("clean") + 1))
-    best = wanted.where(F.col("toxic") + F.col("clean") >= 3).orderBy(F.desc("gap"), "name").limit(most_features)
-    kept = sorted({row.name for row in best.collect()} | {r.name for r in wanted.where(F.col("name").isin(names)).collect()})
+    held = F.col("toxic") + F.col("clean")
+    share = held / (sizes.toxic + sizes.clean)
+    error = F.sqrt(share * (1 - share) * (1 / sizes.toxic + 1 / sizes.clean))
+    differs = F.abs(F.col("toxic") / sizes.toxic - F.col("clean") / sizes.clean) >= sure * error
+    wanted = counted.where(((held >= 3) & (share < 1) & differs) | F.col("name").isin(names)).where("name != ''")
+    kept = sorted(row.name for row in wanted.select("name").collect())
     number = {name: i for i, name in enumerate(kept)}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,20 +185,16 @@ def learn_toxicity(
             yield pa.record_batch([pa.array(labels, pa.int32()), pa.array(own, lists), pa.array(others, lists)], ["y", "own", "other"])
 
     rows = picked.mapInArrow(encode, "y int, own array<int>, other array<int>").toArrow()
-    rows = rows.take(np.lexsort((list(map(str, rows["own"].to_pylist())), rows["y"].to_numpy())))  # any order of rows gives one model
-
-    def dense(lists: list[list[int]]) -> np.ndarray:
-        out = np.zeros((len(lists), len(kept)), np.float32)
-        for row, found in zip(out, lists, strict=True):
-            row[found] = 1
-        return out
-
-    own, others = rows["own"].to_pylist(), rows["other"].to_pylist()
-    pairs = [(a, b) for a, b in zip(own, others, strict=True) if b is not None]
-    x = dense(own)
-    differences = dense([a for a, _ in pairs]) - dense([b for _, b in pairs])
-    labels = (rows["y"].to_numpy() > 0).astype(np.float32)
-    weights, constant = fit_logistic(x, labels, differences, penalty, ridge)
+    rows = sorted(zip(*[rows[name].to_pylist() for name in ("y", "own", "other")], strict=True), key=str)  # any order gives one model
+    pairs = [(own, other) for _, own, other in rows if other is not None]
+    weights, constant = fit_logistic(
+        Presence([own for _, own, _ in rows], len(kept)),
+        np.array([y > 0 for y, _, _ in rows], float),
+        Presence([own for own, _ in pairs], len(kept)),
+        Presence([other for _, other in pairs], len(kept)),
+        penalty,
+        ridge,
+    )
     return ToxicityModel({name: float(w) for name, w in zip(kept, weights, strict=True)}, constant)
 
 

@@ -1,13 +1,16 @@
 """Operators that compare texts with each other. All texts are made up for the tests."""
 
+import hashlib
 import math
 import random
 from collections import Counter
 
 import numpy as np
 
+from dropzone.llm.chunk_fingerprints import contained_share, fingerprint_texts
 from dropzone.llm.components import connected_components
 from dropzone.llm.decontamination import find_contamination
+from dropzone.llm.fingerprint_stability import fingerprint_stability
 from dropzone.llm.fm_index import FmIndex
 from dropzone.llm.language_model import score_texts
 from dropzone.llm.license_scan import scan_licenses
@@ -141,3 +144,25 @@ def test_language_model_counts_and_prefers_known_order(spark):
     assert abs(rows[41].base_score - expected) < 1e-9
     assert rows[0].score > rows[40].score and rows[0].score > rows[0].base_score
     assert score_texts(docs.limit(0), training.limit(0)).count() == 0
+
+
+def test_fingerprints_are_compared_with_an_edit_and_the_next_text(spark):
+    draw = random.Random(12)
+    texts = {i: " ".join(words(i, draw.randrange(0, 300))) for i in draw.sample(range(-500, 3000), 60)}
+    texts |= {4000: "é" * 10, 4001: None, 4002: "", 4003: "x" * 5000, None: "no id"}
+    docs = spark.createDataFrame([(i, text, "x") for i, text in texts.items()], "doc_id long, text string, Fingerprint string")
+    ring = sorted((i for i in texts if i is not None), reverse=True) + [None]
+    expected = {}
+    for i, after in zip(ring, ring[1:] + ring[:1], strict=True):
+        text, other = texts[i] or "", texts[after] or ""
+        edited = text[: len(text) - len(text) // 3] + other[: len(text) // 3]
+        own, changed, following = fingerprint_texts([body.encode() for body in (text, edited, other)])
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        expected[i] = (len(text), digest, own, changed, contained_share(own, changed), contained_share(own, following))
+    for parts in (1, 5):
+        found = fingerprint_stability(docs.repartition(parts)).collect()
+        assert len(found) == len(texts) and {row.doc_id: tuple(row)[1:] for row in found} == expected
+    single = fingerprint_stability(docs.where("doc_id = 4003")).collect()
+    assert [(row.near_next, row.near_edited) for row in single] == [(1.0, 1.0)]
+    assert fingerprint_stability(docs.limit(0)).count() == 0
+    assert fingerprint_stability(docs.where("doc_id is null")).count() == 1
