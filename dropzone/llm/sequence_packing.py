@@ -13,6 +13,7 @@ sequences than it was given.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
@@ -29,7 +30,7 @@ from dropzone.llm.columns import quoted, saved
 
 CAPACITY = 4096  # tokens in a sequence
 END = 1  # the token id after each document
-TABLE_WORDS = 200_000  # a task starts its table of words anew beyond this size, to bound its memory
+TABLE_WORDS = 400_000  # a task starts its table of words anew beyond this size, to bound its memory
 TEXT_BYTES = 1 << 20  # text that a task encodes at a time
 PARTITION_PIECES = 50_000  # pieces that one task packs
 
@@ -41,6 +42,42 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+class PlainWords:
+    """Token ids of Latin words with or without ASCII punctuation after them, straight from the tokenizer's merges.
+
+    This leaves out normalising and splitting, which take most of the time. It
+    holds for byte-level tokenizers that lower-case words and keep letters apart
+    from punctuation; ``suits`` tells whether a tokenizer is one of them.
+    """
+
+    WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@[-`{-~]*)")
+    # Byte-level tokenizers write bytes as Latin-1 characters, those without a visible one as characters from 256 on.
+    HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    SIGNS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
+    PROBES = ["Word", "ÄRGER", "señor,", "ǅ?!", "l...", "naïveté;", "ß", "Ŀa"]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.merges = tokenizer.model
+
+    def ids(self, word: str) -> list[int] | None:
+        """The ids of a plain word, or none for any other."""
+        parts = self.WORD.fullmatch(word)
+        if not parts:
+            return None
+        letters = parts[1].lower()
+        if not letters.isascii():
+            if len(letters) != len(parts[1]):
+                return None
+            letters = letters.encode().decode("latin-1").translate(self.SIGNS)
+        found = [token.id for token in self.merges.tokenize(letters)]
+        return found + [token.id for token in self.merges.tokenize(parts[2])] if parts[2] else found
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        known = cls(tokenizer)
+        return all(known.ids(word) == tokenizer.encode(word, add_special_tokens=False).ids for word in cls.PROBES)
+
+
 class WordIds(dict):
     """Number of each word seen, with its token ids.
 
@@ -50,7 +87,11 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
+        apart, together = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("one", " one \n one"))
+        if together != apart * 2:
+            raise ValueError("the tokenizer does not drop white space")
         self.tokenizer = tokenizer
+        self.plain = PlainWords(tokenizer) if PlainWords.suits(tokenizer) else None
         self.waiting: list[str] = []
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -62,9 +103,13 @@ class WordIds(dict):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, in the order of the texts."""
-        numbers = [np.fromiter(map(self.__getitem__, text.split(" ")), np.int64) for text in texts]
+        numbers = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
         if self.waiting:
-            new = [found.ids for found in self.tokenizer.encode_batch(self.waiting, add_special_tokens=False)]
+            new = [self.plain.ids(word) if self.plain else None for word in self.waiting]
+            others = [i for i, ids in enumerate(new) if ids is None]
+            encoded = self.tokenizer.encode_batch([self.waiting[i] for i in others], add_special_tokens=False)
+            for i, found in zip(others, encoded, strict=True):
+                new[i] = found.ids
             lengths = np.fromiter(map(len, new), np.int64, len(new))
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32, lengths.sum())])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
