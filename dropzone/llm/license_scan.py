@@ -1,8 +1,10 @@
 """Finds the licence of every file in a tree, from notices and licence files.
 
-The lines of a file that speak of a licence form its notice. The notice is
-compared with the standard texts of known licences by the cosine of their TF-IDF
-vectors. A file without a notice of its own takes the licence of the nearest
+The paragraphs of a file that speak of a licence form its notice. Each of them,
+and each of their lines that names a licence, is compared with the notices, terms
+and titles of known licences by the cosine of their TF-IDF vectors, and the best
+match counts. So a notice is found between copyright lines and code, and a whole
+licence text by its title or its terms. A file without a notice of its own takes the licence of the nearest
 directory above it that has a licence file.
 """
 
@@ -25,6 +27,9 @@ NOTICE_LINE = (
     r"(?im)^.*(?:licen[cs]e|copyright|creative commons|public domain|permission is hereby granted|"
     r"redistribution and use|free software).*$"
 )
+# Paragraphs end at lines without a letter or digit, such as those that only hold a comment sign.
+GAP = r"\r?\n(?:[^a-zA-Z0-9\n]*\n)+"
+COPYRIGHT_LINE = r"(?im)^\W*(?:copyright|\(c\)|all rights reserved).*$"
 LICENCE_FILE = r"(?i)^(?:.*/)?(?:licen[cs]e|copying|unlicense)(?:[.-][^/]*)?$"
 TERM = r"[a-z0-9]+"
 RESULTS = ("license", "license_score", "license_from")
@@ -35,7 +40,8 @@ def template_weights(templates: Mapping[str, Sequence[str]]) -> tuple[list[tuple
 
     Also each term's IDF, and that of a term in no template.
     """
-    texts = [(name, Counter(re.findall(TERM, text.lower()))) for name, all_texts in templates.items() for text in all_texts]
+    known = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in templates.items()}
+    texts = [(name, Counter(re.findall(TERM, text.lower()))) for name, all_texts in known.items() for text in all_texts]
     found_in = Counter(term for _, terms in texts for term in terms)
     idf = {term: math.log((1 + len(texts)) / (1 + n)) + 1 for term, n in found_in.items()}
     rows = []
@@ -46,25 +52,39 @@ def template_weights(templates: Mapping[str, Sequence[str]]) -> tuple[list[tuple
 
 
 def notice(text: Column) -> Column:
-    """The lines of a text that speak of a licence, joined; empty if there are none."""
-    return F.array_join(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(NOTICE_LINE), F.lit(0)), "\n")
+    """The paragraphs of a text that speak of a licence, joined; empty if there are none."""
+    paragraphs = F.split(F.coalesce(text, F.lit("")), GAP)
+    return F.array_join(F.filter(paragraphs, lambda part: part.rlike(NOTICE_LINE)), "\n\n")
+
+
+def passages(notice: Column) -> Column:
+    """What may state the licence in a notice: its paragraphs without copyright lines, and its lines that name a licence."""
+    paragraphs = F.transform(F.split(notice, GAP), lambda part: F.regexp_replace(part, COPYRIGHT_LINE, ""))
+    return F.array_union(paragraphs, F.regexp_extract_all(notice, F.lit(NOTICE_LINE), F.lit(0)))
 
 
 def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]], least_cosine: float) -> DataFrame:
-    """For each different text in column ``notice``: ``license`` and ``score`` of the best template, if good enough."""
+    """For each different text in column ``notice``: ``license`` and ``score`` of its best passage, if good enough."""
+    parts = notices.select("notice", F.explode(passages(F.col("notice"))).alias("passage")).withColumn("key", F.md5("passage"))
+    best = match_passages(parts.select("key", "passage").dropDuplicates(["key"]), templates)
+    best = parts.select("notice", "key").join(best, "key").groupBy("notice").agg(F.max("best").alias("best"))
+    return best.select("notice", "best.license", "best.score").where(F.col("score") >= least_cosine)
+
+
+def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``key`` and ``best``, the score and licence of the best template, for each ``passage`` that shares a term with one."""
     rows, idf, rare = template_weights(templates)
-    spark = notices.sparkSession
+    spark = passages.sparkSession
     weights = F.broadcast(spark.createDataFrame(rows, "license string, template int, term string, weight double"))
     known = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
-    terms = notices.select("notice", F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0))).alias("term"))
-    counted = terms.groupBy("notice", "term").agg(F.count("*").alias("n")).join(known, "term", "left")
-    valued = counted.select("notice", "term", (F.col("n") * F.coalesce("idf", F.lit(rare))).alias("value"))
-    lengths = valued.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
-    products = valued.join(weights, "term").groupBy("notice", "license", "template")
-    products = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, "notice")
-    scored = products.select("notice", "license", F.least(F.lit(1.0), F.round(F.col("product") / F.col("length"), 9)).alias("score"))
-    best = scored.groupBy("notice").agg(F.max(F.struct("score", "license")).alias("best"))
-    return best.select("notice", "best.license", "best.score").where(F.col("score") >= least_cosine)
+    terms = passages.select("key", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
+    counted = terms.groupBy("key", "term").agg(F.count("*").alias("n")).join(known, "term", "left")
+    valued = counted.select("key", "term", (F.col("n") * F.coalesce("idf", F.lit(rare))).alias("value"))
+    lengths = valued.groupBy("key").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
+    products = valued.join(weights, "term").groupBy("key", "license", "template")
+    products = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, "key")
+    scored = products.select("key", "license", F.least(F.lit(1.0), F.round(F.col("product") / F.col("length"), 9)).alias("score"))
+    return scored.groupBy("key").agg(F.max(F.struct("score", "license")).alias("best"))
 
 
 def parent_folder(path: Column) -> Column:

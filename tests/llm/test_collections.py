@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pathlib
 import random
 from collections import Counter
 
@@ -14,6 +15,7 @@ from dropzone.llm.fingerprint_stability import fingerprint_stability
 from dropzone.llm.fm_index import FmIndex
 from dropzone.llm.language_model import score_texts
 from dropzone.llm.license_scan import scan_licenses
+from dropzone.llm.license_templates import BSD_NAMES, BSD_TERMS, TEMPLATES
 from dropzone.llm.near_duplicates import SIMILARITY, common_length, keep_first_of_class, near_duplicate_classes, shingles, similarity
 from dropzone.llm.repeated_passages import WINDOW, remove_repeated_passages, whole_characters
 from dropzone.llm.word_hashes import HashedTexts
@@ -166,3 +168,35 @@ def test_fingerprints_are_compared_with_an_edit_and_the_next_text(spark):
     assert [(row.near_next, row.near_edited) for row in single] == [(1.0, 1.0)]
     assert fingerprint_stability(docs.limit(0)).count() == 0
     assert fingerprint_stability(docs.where("doc_id is null")).count() == 1
+
+
+def test_licences_in_headers_and_whole_texts(spark):
+    code = "\nimport os\nlicense = os.getenv('LICENSE')  # which license to print\nprint(license)\n"
+    rights = "Copyright (c) 2021 Jane Example and the contributors of Project Foo"  # made up
+    files = {
+        "a/mit.py": f"# {rights}\n# Released under the MIT License.{code}",
+        "a/spdx.c": f"/* {rights} */\n// SPDX-License-Identifier: Apache-2.0{code}",
+        "a/zlib.c": f"// SPDX-License-Identifier: Zlib{code}",
+        "a/gpl.py": "#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        f"# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# {rights}\n#\n{code}",
+        "a/none.py": code,
+        "m/LICENSE": f"MIT License\n\n{rights}\n\n" + TEMPLATES["MIT"][2] + "\n\nThe above copyright notice and this permission notice shall be included "
+        'in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.\n',
+        "m/below.txt": "text " * 50_000,
+        "b/LICENSE.txt": f"{rights}\nAll rights reserved.\n\n{BSD_TERMS}\n",
+        "b/c/LICENSE": f"{rights}\n\n{BSD_TERMS}\n{BSD_NAMES}\n",
+    }
+    wanted = {
+        "a/mit.py": "MIT", "a/spdx.c": "Apache-2.0", "a/zlib.c": None, "a/gpl.py": "GPL-3.0", "a/none.py": None,
+        "m/LICENSE": "MIT", "m/below.txt": "MIT", "b/LICENSE.txt": "BSD-2-Clause", "b/c/LICENSE": "BSD-3-Clause",
+    }
+    # Whole licence texts, where the system has them.
+    texts = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    for name, licence in texts.items():
+        source = pathlib.Path("/usr/share/common-licenses", name)
+        if source.exists():
+            files[f"{name}/COPYING"], wanted[f"{name}/COPYING"] = source.read_text(), licence
+    rows = spark.createDataFrame([*files.items(), *files.items()], "path string, text string")
+    found = scan_licenses(rows)
+    assert {row.path: row.license for row in found.collect()} == wanted and found.count() == 2 * len(files)
+    assert scan_licenses(rows.limit(0)).count() == 0
