@@ -2,18 +2,21 @@
 
 The model predicts a vector for the next word as a sum of linear maps of the
 vectors of the two words before it. The product with each word's own vector, plus
-a constant for the word, gives its score. The most frequent words have vectors;
-all others share one, and within that class a word's chance follows its count.
-
-Training sees every triple of words in the corpus, as counts. It tells true next
-words from words drawn by frequency (noise-contrastive estimation), in parallel
-on shares of the counts, and averages the parts after each round. Scoring
-normalises the chances over all words by matrix products, and also reports a
-plain count-based score.
+a constant for the word, gives its score. Every word that is not too rare has a
+vector. The rare ones share one, and among them a word's chance follows its count.
+
+Training passes over every word of the corpus, without a shuffle of texts. It tells true next
+words from words drawn by frequency (noise-contrastive estimation). Each task
+trains its own copy of the model, and after each round Spark averages the copies
+row by row. Scoring normalises the chances by matrix products in two steps, first
+over classes of words and then over the words of one class, which costs the square
+root of the vocabulary. A plain count-based score is reported too.
 """
 
 from __future__ import annotations
 
+import copy
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,12 +29,14 @@ from pyspark.sql import functions as F
 from dropzone.llm.columns import quoted, saved, unused_name
 from dropzone.llm.word_hashes import HashedTexts, text_blocks
 
-FREQUENT = 255  # words with a vector of their own, the end of a text included
-COMMON = 1 << 16  # words whose counts every task holds; counts of the others are joined
+LEAST = 5  # a word that comes up more rarely has no vector of its own
+SHARE_BITS = 20  # nor has one that makes up less than this power of a half of all words, so there are at most 2**20 vectors
 SIZE = 24  # numbers in a vector
 NOISE = 64  # noise words for each batch
-BATCH, STEPS, ROUNDS, SHARES = 2048, 250, 4, 8
-RATE = 0.05
+BATCH = 2048
+ROUNDS = 2  # each trains on its share of the texts, so that together they pass over the whole corpus
+RATE = 0.1
+SLICE = 2048  # rows whose products are worked out at once
 HELD_COUNTS = 4_000_000  # counts that a task holds before it merges them
 END = np.uint64(0)  # the number of the end of a text
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -79,61 +84,65 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Counts of the common words, in order of their numbers, and totals of all."""
+    """The words with vectors, in order of their numbers, and totals of all words.
+
+    A word's place is its rank by count, from 1; place 0 stands for all rare
+    words. Neighbours in rank form classes of ``width`` words.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray  # 0 for a rare word, else the place among the frequent ones from 1
+    places: np.ndarray
     total: int
     distinct: int
-    rare_total: int
-    rare_distinct: int
 
     @classmethod
     def of(cls, counts_of: DataFrame) -> Vocabulary:
         total, distinct = counts_of.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         # The end of a text always has a vector.
-        order = [(F.col("word") != 0).cast("int"), F.desc("n"), F.col("word")]
-        top = counts_of.orderBy(*order).limit(COMMON).toArrow()
-        words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-        classes = np.arange(1, len(words) + 1)
-        classes[FREQUENT:] = 0
+        held = counts_of.where((F.col("n") >= max(LEAST, total >> SHARE_BITS)) | (F.col("word") == 0)).toArrow()
+        words, counts = held["word"].to_numpy().view(np.uint64), held["n"].to_numpy()
         order = np.argsort(words)
-        frequent = int(counts[:FREQUENT].sum())
-        rare = total - frequent, distinct - min(FREQUENT, distinct)
-        return cls(words[order], counts[order], classes[order], total, distinct, *rare)
+        words, counts = words[order], counts[order]
+        places = np.empty(len(words), np.int64)
+        places[np.lexsort([words, -counts])] = np.arange(1, len(words) + 1)
+        return cls(words, counts, places, total, distinct)
+
+    @property
+    def width(self) -> int:
+        return max(1, math.isqrt(len(self.words)))
+
+    @property
+    def rare_total(self) -> int:
+        return self.total - int(self.counts.sum())
+
+    @property
+    def rare_distinct(self) -> int:
+        return self.distinct - len(self.words)
+
+    def shares(self) -> np.ndarray:
+        """The share of each place in all words, none of them zero."""
+        times = np.ones(len(self.words) + 1)
+        times[self.places] += self.counts
+        times[0] += self.rare_total
+        return times / times.sum()
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class and count of each word; count 0 unless it is common."""
+        """The place and count of each word; both 0 for a rare one."""
         if not len(self.words):
             return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         found = self.words[at] == words
-        return np.where(found, self.classes[at], 0), np.where(found, self.counts[at], 0)
-
+        return np.where(found, self.places[at], 0), np.where(found, self.counts[at], 0)
 
-START = FREQUENT + 1  # stands for what comes before a text
-STATES = FREQUENT + 2
 
-
-def contexts(classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number."""
-    before = np.full((2, len(classes)), START)
+def contexts(places: np.ndarray, owner: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the word two before and of the word just before each token; ``start`` where the text has none."""
+    before = np.full((2, len(places)), start)
     for back in (1, 2):
         same = owner[back:] == owner[:-back]
-        before[back - 1, back:][same] = classes[:-back][same]
-    return before[1] * STATES + before[0]
-
-
-def triple_counts(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
-    """``triple`` and ``n``: how often each class follows each pair of classes."""
-
-    def triples(block: list[bytes]) -> np.ndarray:
-        words, owner = tokens(block)
-        classes = vocabulary.value.look_up(words)[0]
-        return contexts(classes, owner) * STATES + classes
-
-    return counted(texts, triples).withColumnRenamed("value", "triple")
+        before[back - 1, back:][same] = places[:-back][same]
+    return before[1], before[0]
 
 
 def summed(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
@@ -143,98 +152,138 @@ def summed(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(cells, rows.ravel(), count * width).reshape(count, width).astype(np.float32)
 
 
+def log_normalised(scores: np.ndarray) -> np.ndarray:
+    """The log of the sum of exponents of each row; the scores are overwritten."""
+    top = scores.max(1)
+    scores -= top[:, None]
+    return top + np.log(np.exp(scores, out=scores).sum(1))
+
+
+def chance_of(scores: np.ndarray) -> np.ndarray:
+    """The logistic function of each score."""
+    scores = np.exp(-np.clip(scores, -30, 30, out=scores), out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
+
 class LogBilinear:
-    """The parameters of the model: context vectors, one map for each place before, word vectors and constants."""
+    """The model as one table of rows, so that copies can be averaged row by row.
 
-    def __init__(self, parameters: list[np.ndarray]):
-        self.parameters = parameters
-        self.table = self.done = None
+    In turn: vectors of the words as context (and of the start of a text), the
+    two maps, vectors of the words as outcome, and vectors of the classes as
+    outcome. The last number in an outcome's row is its constant.
+    """
 
-    @classmethod
-    def new(cls, shares: np.ndarray) -> LogBilinear:
-        """Small random vectors; the constants are the log chances of the classes."""
+    def __init__(self, shares: np.ndarray, width: int):
+        self.shares = shares
+        count = len(shares)
+        self.classes = np.concatenate([[0], 1 + np.arange(count - 1) // width])
+        self.class_shares = np.bincount(self.classes, shares)
+        self.width, self.start = width, count
+        self.maps = count + 1
+        self.words = self.maps + 2 * SIZE
+        self.groups = self.words + count
         random = np.random.default_rng(5)
-        shapes = ((STATES, SIZE), (SIZE, SIZE), (SIZE, SIZE), (FREQUENT + 1, SIZE))
-        return cls([*[random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes], np.log(shares).astype(np.float32)])
+        self.table = random.normal(0, 0.1, (self.groups + len(self.class_shares), SIZE + 1)).astype(np.float32)
+        self.table[self.words :, SIZE] = np.log(np.concatenate([shares, self.class_shares]))
 
-    def predicted(self, pairs: np.ndarray) -> np.ndarray:
-        """The expected vector of the next word after each pair of classes."""
-        states, far, near, _, _ = self.parameters
-        return states[pairs // STATES] @ far + states[pairs % STATES] @ near
+    def predicted(self, far: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors before each token side by side, and the expected vector after them, with a one for the constant."""
+        before = np.concatenate([self.table[far, :SIZE], self.table[near, :SIZE]], axis=1)
+        expected = np.ones((len(far), SIZE + 1), np.float32)
+        expected[:, :SIZE] = before @ self.table[self.maps : self.words, :SIZE]
+        return before, expected
 
-    def train(self, pairs: np.ndarray, targets: np.ndarray, weights: np.ndarray, shares: np.ndarray, seed: int) -> None:
-        """Noise-contrastive steps on examples drawn by weight, with step sizes by past slopes."""
-        random = np.random.default_rng(seed)
-        states, far, near, words, constants = self.parameters
-        edges, noise_edges = np.cumsum(weights / weights.sum()), np.cumsum(shares)
-        past = [np.full_like(p, 1e-2) for p in self.parameters]
-        log_noise = np.log(NOISE * shares).astype(np.float32)
-        for _ in range(STEPS):
-            drawn = np.minimum(np.searchsorted(edges, random.random(BATCH)), len(edges) - 1)
-            noise = np.minimum(np.searchsorted(noise_edges, random.random(NOISE)), FREQUENT)
-            second, first, target = pairs[drawn] // STATES, pairs[drawn] % STATES, targets[drawn]
-            a, b = states[second], states[first]
-            hidden = a @ far + b @ near
-            true = (hidden * words[target]).sum(1) + constants[target] - log_noise[target]
-            false = hidden @ words[noise].T + constants[noise] - log_noise[noise]
-            pull = -1 / (1 + np.exp(np.clip(true, -30, 30))) / BATCH
-            push = 1 / (1 + np.exp(-np.clip(false, -30, 30))) / BATCH
-            slope = pull[:, None] * words[target] + push @ words[noise]
-            # The slopes of all rows that were drawn, added up by row.
-            context = summed(np.concatenate([second, first]), np.concatenate([slope @ far.T, slope @ near.T]), STATES)
-            word = summed(target, pull[:, None] * hidden, FREQUENT + 1) + summed(noise, push.T @ hidden, FREQUENT + 1)
-            constant = np.bincount(target, pull, FREQUENT + 1) + np.bincount(noise, push.sum(0), FREQUENT + 1)
-            slopes = [context, a.T @ slope, b.T @ slope, word, constant.astype(np.float32)]
-            for parameter, change, total in zip(self.parameters, slopes, past, strict=True):
-                total += (change * BATCH) ** 2
-                parameter -= RATE * change * BATCH / np.sqrt(total)
-
-    def log_chances(self, pairs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """log10 of the normalised chance of each target after its pair of classes.
-
-        The chances after a pair are worked out once in a process, when first needed.
+    def train(self, blocks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float, seed: int) -> np.ndarray:
+        """One pass over blocks of contexts and targets; returns how often each row was changed.
+
+        Each step compares a batch with noise words, and its size depends on past slopes.
         """
-        if self.table is None:
-            self.table = np.empty((STATES * STATES, FREQUENT + 1), np.float32)
-            self.done = np.zeros(STATES * STATES, bool)
-        new = np.unique(pairs)
-        new = new[~self.done[new]]
-        for start in range(0, len(new), 8192):
-            part = new[start : start + 8192]
-            scores = self.predicted(part) @ self.parameters[3].T + self.parameters[4]
-            scores -= scores.max(1, keepdims=True)
-            self.table[part] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
-        self.done[new] = True
-        return self.table[pairs, targets].astype(np.float64)
-
-
-def fit(triples: DataFrame, shares: np.ndarray) -> LogBilinear:
-    """A model trained on all counted triples."""
-    dealt = saved(triples, "triples").repartition(SHARES, "triple")
-    model = LogBilinear.new(shares)
-    shapes = [p.shape for p in model.parameters]
+        random = np.random.default_rng(seed)
+        edges = np.cumsum(self.shares)
+        past, changes = np.full(self.table.shape, 1.0, np.float32), np.zeros(len(self.table), np.int64)
+        log_noise = np.log(NOISE * np.concatenate([self.shares, self.class_shares])).astype(np.float32)
+        maps = np.arange(self.maps, self.words)
+        for block in blocks:
+            order = random.permutation(len(block[0]))
+            for first in range(0, len(order), BATCH):
+                far, near, target = (column[order[first : first + BATCH]] for column in block)
+                noise = np.minimum(np.searchsorted(edges, random.random(NOISE)), len(edges) - 1)
+                before, expected = self.predicted(far, near)
+                slope, places, slopes = 0, [far, near, maps], []
+                for true, false in (
+                    (self.words + target, self.words + noise),
+                    (self.groups + self.classes[target], self.groups + self.classes[noise]),
+                ):
+                    own, others = self.table[true], self.table[false]
+                    right = (expected * own).sum(1) - log_noise[true - self.words]
+                    wrong = expected @ others.T - log_noise[false - self.words]
+                    pull, push = chance_of(right) - 1, chance_of(wrong)
+                    slope = slope + pull[:, None] * own + push @ others
+                    places += [true, false]
+                    slopes += [pull[:, None] * expected, push.T @ expected]
+                inner = np.zeros((2 * len(far) + 2 * SIZE, SIZE + 1), np.float32)
+                back = slope[:, :SIZE] @ self.table[self.maps : self.words, :SIZE].T
+                inner[: len(far), :SIZE], inner[len(far) : 2 * len(far), :SIZE] = back[:, :SIZE], back[:, SIZE:]
+                inner[2 * len(far) :, :SIZE] = before.T @ slope[:, :SIZE]
+                rows, which, times = np.unique(np.concatenate(places), return_inverse=True, return_counts=True)
+                change = summed(which, np.concatenate([inner, *slopes]), len(rows))
+                past[rows] += change**2
+                self.table[rows] -= rate * change / np.sqrt(past[rows])
+                changes[rows] += times
+        return changes
+
+    def log_chances(self, far: np.ndarray, near: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """log10 of the normalised chance of each target after its context; place 0 stands for all rare words."""
+        count = self.start + 1
+        triples, which = np.unique((far * count + near) * count + target, return_inverse=True)
+        pairs, target = triples // count, triples % count
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        _, expected = self.predicted(pairs // count, pairs % count)
+        totals, group = np.empty(len(pairs), np.float32), self.classes[target]
+        for first in range(0, len(pairs), SLICE):
+            totals[first : first + SLICE] = log_normalised(expected[first : first + SLICE] @ self.table[self.groups :].T)
+        chances = (expected[pair] * self.table[self.groups + group]).sum(1) - totals[pair]
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.class_shares) + 1))
+        for number in np.unique(group[group > 0]):
+            first = 1 + (number - 1) * self.width
+            members = self.table[self.words + first : self.words + min(first + self.width, self.start)]
+            for begin in range(ends[number], ends[number + 1], SLICE):
+                rows = order[begin : min(begin + SLICE, ends[number + 1])]
+                scores = expected[pair[rows]] @ members.T
+                chances[rows] += scores[np.arange(len(rows)), target[rows] - first]
+                chances[rows] -= log_normalised(scores)
+        return chances[which].astype(np.float64) / np.log(10)
+
+
+def fit(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> LogBilinear:
+    """A model trained on all of column ``text``."""
+    model = LogBilinear(vocabulary.value.shares(), vocabulary.value.width)
+    columns = [f"v{i}" for i in range(SIZE + 1)]
+    kind = "place long, times long, " + ", ".join(f"{name} float" for name in columns)
+    means = [(F.sum(F.col(name) * F.col("times")) / F.sum("times")).cast("float").alias(name) for name in columns]
     for turn in range(ROUNDS):
-        current = triples.sparkSession.sparkContext.broadcast(model)
+        current = texts.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], current=current, turn=turn) -> Iterator[pa.RecordBatch]:
-            rows = [(batch["triple"].to_numpy(), batch["n"].to_numpy()) for batch in batches if len(batch)]
-            if not rows:
-                return
-            codes, times = map(np.concatenate, zip(*rows, strict=True))
-            order = np.argsort(codes)
-            codes, times = codes[order], times[order].astype(np.float64)
-            own = LogBilinear([p.copy() for p in current.value.parameters])
-            own.train(codes // STATES, codes % STATES, times, shares, turn * SHARES + TaskContext.get().partitionId())
-            flat = np.concatenate([p.ravel() for p in own.parameters]).astype(np.float64)
-            yield pa.record_batch([pa.array([times.sum()]), pa.array([flat])], ["weight", "parameters"])
-
-        parts = dealt.mapInArrow(learn, "weight double, parameters array<double>").toArrow()
-        if not len(parts):
-            break
-        weights = parts["weight"].to_numpy()
-        flat = np.average(np.array(parts["parameters"].to_pylist()), axis=0, weights=weights).astype(np.float32)
-        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
-        model = LogBilinear([part.reshape(shape) for part, shape in zip(np.split(flat, ends), shapes, strict=True)])
+            def examples() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                for block in text_blocks(body.as_py() for batch in batches for body in batch["text"]):
+                    words, owner = tokens(block)
+                    places = vocabulary.value.look_up(words)[0]
+                    yield *contexts(places, owner, own.start), places
+
+            own = copy.copy(current.value)
+            own.table = own.table.copy()
+            changes = own.train(examples(), RATE / (turn + 1), TaskContext.get().partitionId())
+            changed = np.flatnonzero(changes)
+            for rows in np.array_split(changed, len(changed) // 10_000 + 1):
+                values = [pa.array(column) for column in own.table[rows].T.copy()]
+                yield pa.record_batch([pa.array(rows), pa.array(changes[rows]), *values], ["place", "times", *columns])
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        merged = share.select("text").mapInArrow(learn, kind).groupBy("place").agg(*means).toArrow()
+        model.table[merged["place"].to_numpy()] = np.stack([merged[name].to_numpy() for name in columns], axis=1)
     return model
 
 
@@ -250,10 +299,10 @@ def score_parts(text: Column, vocabulary: Broadcast[Vocabulary], model: Broadcas
             done = []
             for block in text_blocks(body.as_py() for body in texts):
                 words, owner = tokens(block)
-                classes, counts = known.look_up(words)
+                places, counts = known.look_up(words)
                 logs = np.log10(counts + 1.0)
-                chance = chances(contexts(classes, owner), classes)
-                rare = classes == 0
+                chance = chances(*contexts(places, owner, len(known.words) + 1), places)
+                rare = places == 0
                 values = [None, rare, counts > 0, chance, np.where(rare, 0, logs), np.where(rare, logs, 0)]
                 sums = [np.bincount(owner, value, len(block)) for value in values]
                 columns = [pa.array(s.astype(np.int64) if i < 3 else s) for i, s in enumerate(sums)]
@@ -275,7 +324,8 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     The model learns from column ``text`` of ``training``. Tokens are the runs of
     bytes other than white space, with A-Z lower-cased, and one end of text; a
     null text has only the end. ``score`` is the log10 chance of the text by the
-    model, ``base_score`` that by counts plus one. Equal texts get equal scores.
+    model, ``base_score`` that by counts plus one. Equal texts get equal scores,
+    but for the last digits.
     The texts themselves are not returned. Input columns named like a result are
     replaced.
     """
@@ -284,10 +334,7 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     counts_of = saved(word_counts(examples), "words")
     words = Vocabulary.of(counts_of)
     vocabulary = context.broadcast(words)
-    shares = np.ones(FREQUENT + 1)
-    shares[words.classes[words.classes > 0]] += words.counts[words.classes > 0]
-    shares[0] += words.rare_total
-    model = context.broadcast(fit(triple_counts(examples, vocabulary), shares / shares.sum()))
+    model = context.broadcast(fit(examples, vocabulary))
 
     kept = [name for name in documents.columns if name.lower() not in RESULTS and name != text]
     held, key = unused_name(documents, "parts"), unused_name(documents, "text_key")

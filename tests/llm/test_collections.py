@@ -13,7 +13,7 @@ from dropzone.llm.components import connected_components
 from dropzone.llm.decontamination import find_contamination
 from dropzone.llm.fingerprint_stability import fingerprint_stability
 from dropzone.llm.fm_index import FmIndex
-from dropzone.llm.language_model import score_texts
+from dropzone.llm.language_model import LogBilinear, score_texts
 from dropzone.llm.license_scan import scan_licenses
 from dropzone.llm.license_templates import BSD_NAMES, BSD_TERMS, TEMPLATES
 from dropzone.llm.near_duplicates import SIMILARITY, common_length, keep_first_of_class, near_duplicate_classes, shingles, similarity
@@ -200,3 +200,29 @@ def test_licences_in_headers_and_whole_texts(spark):
     found = scan_licenses(rows)
     assert {row.path: row.license for row in found.collect()} == wanted and found.count() == 2 * len(files)
     assert scan_licenses(rows.limit(0)).count() == 0
+
+
+def test_language_model_chances_add_up_to_one():
+    draw = np.random.default_rng(3)
+    shares = draw.random(41)
+    model = LogBilinear(shares / shares.sum(), 7)
+    following = draw.integers(0, 41, 3000)
+    model.train(iter([(following[:-2], following[1:-1], following[2:])]), 0.1, 0)
+    for far, near in [(41, 41), (41, 3), (0, 40), (5, 0)]:
+        before = [np.full(41, place) for place in (far, near)]
+        assert np.isclose((10 ** model.log_chances(*before, np.arange(41))).sum(), 1, atol=1e-4)
+
+
+def test_language_model_learns_the_order_of_words_far_down_the_ranks(spark):
+    # Texts made up for the test: 400 pairs of words, where the second always follows the first.
+    draw = np.random.default_rng(4)
+
+    def text(step: int) -> str:
+        return " ".join(f"a{i} b{(i + step) % 400}" for i in draw.integers(0, 400, 50))
+
+    training = spark.createDataFrame([(i, text(0)) for i in range(2000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, text(i % 2 * 7)) for i in range(40)], "doc_id long, text string")
+    rows = score_texts(docs, training).collect()
+    ordered = [row.score - row.base_score for row in rows if row.doc_id % 2 == 0]
+    mixed = [row.score - row.base_score for row in rows if row.doc_id % 2 == 1]
+    assert min(ordered) > 0 and min(ordered) > max(mixed)
