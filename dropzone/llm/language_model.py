@@ -37,6 +37,8 @@ BATCH = 2048
 ROUNDS = 2  # each trains on its share of the texts, so that together they pass over the whole corpus
 RATE = 0.1
 SLICE = 2048  # rows whose products are worked out at once
+BLOCK_ROWS = 4096  # rows of the model that are sent together
+CHANGED = np.dtype([("row", np.uint16), ("times", np.float32), ("change", np.float16, SIZE + 1)])
 HELD_COUNTS = 4_000_000  # counts that a task holds before it merges them
 END = np.uint64(0)  # the number of the end of a text
 RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -257,12 +259,38 @@ class LogBilinear:
         return chances[which].astype(np.float64) / np.log(10)
 
 
+def mean_changes(copies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the model that any copy changed, and their mean change, weighted by how often each copy changed them.
+
+    Copies come as packed ``rows`` of one ``block`` of the table each. A task
+    adds them up as they arrive, so it holds its blocks once, however many
+    copies there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+                rows = np.frombuffer(packed.as_buffer(), CHANGED)
+                total = sums.setdefault(block, np.zeros((BLOCK_ROWS, SIZE + 2)))
+                total[rows["row"], 0] += rows["times"]
+                total[rows["row"], 1:] += rows["times"][:, None] * rows["change"].astype(np.float64)
+        for block, total in sums.items():
+            rows = np.flatnonzero(total[:, 0])
+            means = (total[rows, 1:] / total[rows, :1]).astype(np.float32)
+            yield pa.record_batch([pa.array([block]), pa.array([rows]), pa.array([means.tobytes()])], ["block", "places", "means"])
+
+    merged = copies.repartition("block").mapInArrow(add_up, "block long, places array<long>, means binary").toArrow().to_pylist()
+    if not merged:
+        return np.empty(0, np.int64), np.empty((0, SIZE + 1), np.float32)
+    places = [row["block"] * BLOCK_ROWS + np.array(row["places"]) for row in merged]
+    means = np.frombuffer(b"".join(row["means"] for row in merged), np.float32)
+    return np.concatenate(places), means.reshape(-1, SIZE + 1)
+
+
 def fit(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> LogBilinear:
     """A model trained on all of column ``text``."""
     model = LogBilinear(vocabulary.value.shares(), vocabulary.value.width)
-    columns = [f"v{i}" for i in range(SIZE + 1)]
-    kind = "place long, times long, " + ", ".join(f"{name} float" for name in columns)
-    means = [(F.sum(F.col(name) * F.col("times")) / F.sum("times")).cast("float").alias(name) for name in columns]
     for turn in range(ROUNDS):
         current = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -275,15 +303,18 @@ def fit(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> LogBilinear:
 
             own = copy.copy(current.value)
             own.table = own.table.copy()
-            changes = own.train(examples(), RATE / (turn + 1), TaskContext.get().partitionId())
-            changed = np.flatnonzero(changes)
-            for rows in np.array_split(changed, len(changed) // 10_000 + 1):
-                values = [pa.array(column) for column in own.table[rows].T.copy()]
-                yield pa.record_batch([pa.array(rows), pa.array(changes[rows]), *values], ["place", "times", *columns])
+            times = own.train(examples(), RATE / (turn + 1), TaskContext.get().partitionId())
+            for first in range(0, len(times), BLOCK_ROWS):
+                changed = first + np.flatnonzero(times[first : first + BLOCK_ROWS])
+                if len(changed):
+                    rows = np.empty(len(changed), CHANGED)
+                    rows["row"], rows["times"] = changed - first, times[changed]
+                    rows["change"] = own.table[changed] - current.value.table[changed]
+                    yield pa.record_batch([pa.array([first // BLOCK_ROWS]), pa.array([rows.tobytes()])], ["block", "rows"])
 
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
-        merged = share.select("text").mapInArrow(learn, kind).groupBy("place").agg(*means).toArrow()
-        model.table[merged["place"].to_numpy()] = np.stack([merged[name].to_numpy() for name in columns], axis=1)
+        places, changes = mean_changes(share.select("text").mapInArrow(learn, "block long, rows binary"))
+        model.table[places] += changes
     return model
 
 
