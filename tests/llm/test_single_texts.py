@@ -1,6 +1,8 @@
 """Operators that judge or encode each text by itself. All texts are made up for the tests."""
 
 import os
+import random
+import re
 
 import pytest
 import sentencepiece
@@ -12,7 +14,7 @@ from dropzone.llm.chunk_fingerprints import contained_share, containment, finger
 from dropzone.llm.language_id import identify_languages, learn_profiles
 from dropzone.llm.piece_encoding import WordTable, encode_and_decode, load_model
 from dropzone.llm.toxicity import learn_toxicity, score_toxicity, swapped
-from dropzone.llm.url_filter import SiteRule, filter_urls
+from dropzone.llm.url_filter import TERM_WEIGHTS, SiteRule, filter_urls
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD_TEXTS = [None, "", " ", "a", "  two  words ", "▁x ▁", "<s> é ½ \x00", "long " * 20_000, "a", "a"]
@@ -33,6 +35,8 @@ def test_urls_follow_rules_then_terms(spark):
         "http://a.org/casinoville": ("a.org", "/casinoville", None, "allow"),
         "http://a.org/cheap-cheap": ("a.org", "/cheap-cheap", None, "allow"),
         "http://a.org/cheap/pills": ("a.org", "/cheap/pills", None, "block"),
+        "http://a.org/download/free-office": ("a.org", "/download/free-office", None, "allow"),
+        "http://a.org/%63asino%20x": ("a.org", "/%63asino%20x", None, "block"),
         "http://a.com": ("a.com", "", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -44,6 +48,18 @@ def test_urls_follow_rules_then_terms(spark):
     assert filter_urls(pages.limit(0)).count() == 0
 
 
+def test_url_terms_equal_a_plain_search(spark):
+    draw = random.Random(5)
+    parts = [*TERM_WEIGHTS, "casinos", "bets", "essex", "news", "x", "1", "Ü"]
+    urls = ["http://a.org/" + "".join(draw.choice(parts) + draw.choice(["", "-", "/", "_", "%20", "."]) for _ in range(4)) for _ in range(400)]
+    for row in filter_urls(spark.createDataFrame([(url,) for url in urls], "url string")).collect():
+        text = row.url.replace("%20", " ").lower()
+        alone = {t for t in TERM_WEIGHTS if re.search(rf"(?<![^\W_]){re.escape(t)}s?(?![^\W_])", text)}
+        assert {*row.strict_terms, *row.soft_terms} == alone, row.url
+        assert row.term_weight == sum(TERM_WEIGHTS[t] for t in alone)
+        assert row.verdict == ("block" if row.term_weight >= 4 else "allow")
+
+
 def test_toxicity_ignores_group_names(spark):
     assert swapped("Gay men") == "straight women" and swapped("nobody") is None
     clean, bad = "the {} people met number{} today", "you {} are rotten number{} people"
