@@ -291,3 +291,68 @@ def rejected_but_never_archived(classified: DataFrame, ledger: DataFrame) -> Dat
         .where(~F.coalesce("moved", F.lit(False)))
         .select("name", "checksum", "length", "name_taken", F.coalesce("rows", F.lit(0)).alias("n_ledger_rows"))
     )
+
+
+def delivery_gaps(names: DataFrame, feed_globs: dict[str, str]) -> DataFrame:
+    """Runs of days on which a feed delivered nothing: ``feed, first_day, last_day, n_days``.
+
+    ``names`` has a ``name`` for each file ever seen, in any number of copies. A
+    delivery of a feed matches its name pattern and starts with the feed, '_', its
+    day as yyyyMMdd and '_'. The period runs from the first to the last day of any
+    feed's deliveries. A feed without deliveries has one gap as long as the period;
+    without any delivery at all there is no period and no gap.
+    """
+    name = F.col("name")
+    found = []
+    for feed, glob in feed_globs.items():
+        day = F.substring(name, len(feed) + 2, 8)
+        dated = name.startswith(feed + "_") & day.rlike("^[0-9]{8}$") & (F.substring(name, len(feed) + 10, 1) == "_")
+        found.append(F.when(dated & name_matches(name, glob), F.struct(F.lit(feed).alias("feed"), day.alias("day"))))
+    if not found:
+        return names.sparkSession.createDataFrame([], "feed string, first_day date, last_day date, n_days bigint")
+    days = names.select(F.inline(F.array_compact(F.array(*found)))).distinct()
+    days = days.select("feed", F.try_to_date("day", "yyyyMMdd").alias("day")).where("day is not null")
+
+    # The days around the period close the first and the last gap of each feed.
+    period = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    edges = F.array(F.date_sub("first", 1), F.date_add("last", 1))
+    feeds = F.array(*map(F.lit, feed_globs))
+    around = period.select(F.explode(feeds).alias("feed"), edges.alias("edges")).select("feed", F.explode("edges").alias("day"))
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    return (
+        days.unionAll(around)
+        .select("feed", F.date_add("day", 1).alias("first_day"), F.date_sub(following, 1).alias("last_day"))
+        .where("first_day <= last_day")
+        .withColumn("n_days", (F.datediff("last_day", "first_day") + 1).cast("bigint"))
+    )
+
+
+def disguised_resends(classified: DataFrame, known_checksums: DataFrame) -> DataFrame:
+    """Admitted files that differ from known content only by line ends or a byte-order mark.
+
+    ``classified`` has ``plain_checksums`` besides the columns of a classified
+    listing (see :func:`~dropzone.sources.checksums.plain_checksums`); files for
+    which it is null have no content and are left out. ``in_ledger`` tells whether
+    the content was recorded in another form, and ``twins`` names the listed files,
+    admitted or not, that hold it in other bytes. Files with neither are left out.
+    """
+    files = classified.where(F.col("plain_checksums").isNotNull()).withColumn("plain", F.col("plain_checksums")[0])
+    forms = files.where("admitted").select("plain", F.explode("plain_checksums").alias("checksum")).distinct()
+    recorded = forms.join(known_checksums, "checksum", "left_semi").select("plain").distinct()
+    # Most content comes in one form only, so few names are gathered.
+    several = files.groupBy("plain").agg(F.min("checksum").alias("a"), F.max("checksum").alias("b")).where("a < b")
+    alike = files.join(several, "plain", "left_semi").groupBy("plain").agg(F.collect_list(F.struct("name", "checksum")).alias("alike"))
+    others = F.filter("alike", lambda file: file["checksum"] != F.col("checksum"))
+    names = F.sort_array(F.transform(others, lambda file: file["name"]))
+    return (
+        files.where("admitted")
+        .join(recorded.withColumn("recorded", F.lit(True)), "plain", "left")
+        .join(alike, "plain", "left")
+        .select(
+            "name",
+            "checksum",
+            F.coalesce("recorded", F.lit(False)).alias("in_ledger"),
+            F.coalesce(names, F.array().cast("array<string>")).alias("twins"),
+        )
+        .where(F.col("in_ledger") | (F.size("twins") > 0))
+    )

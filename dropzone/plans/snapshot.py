@@ -36,7 +36,7 @@ from dropzone.plans import reports
 from dropzone.plans.schedule import daily_histories, daily_runs, planned_rows
 from dropzone.sinks.ledger import TableLedger, migrate_csv_ledger
 from dropzone.session import new_work_dir
-from dropzone.sources.checksums import content_checksum
+from dropzone.sources.checksums import content_checksum, plain_checksums
 from dropzone.sources.feeds import read_feed_settings
 from dropzone.sources.ledger import parse_ledger_lines, recorded_checksums
 from dropzone.sources.listing import inventory_listing, snapshot_root
@@ -242,6 +242,24 @@ def never_archived_from_snapshot(spark: SparkSession, folder: str, **directories
     return reports.rejected_but_never_archived(snap.classified(), snap.ledger())
 
 
+def delivery_gaps_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    """Days without a delivery, over all files that the landing directory, the archive or the ledger name."""
+    snap = Snapshot(spark, folder, **directories)
+    globs = {name: feed.name_glob for name, feed in read_feed_settings(snap.table("feed_settings")).items()}
+    archived = snap.archive().where("not is_dir").select("name")
+    names = snap.landing_listing().select("name").unionAll(archived).unionAll(snap.ledger().select("File"))
+    return reports.delivery_gaps(names, globs)
+
+
+def disguised_resends_from_snapshot(spark: SparkSession, folder: str, **directories: str) -> DataFrame:
+    """Files that the next audited move takes for new although only their line ends or byte-order mark are."""
+    snap = Snapshot(spark, folder, **directories)
+    known = recorded_checksums(snap.ledger())
+    hashes = [content_checksum("content").alias("checksum"), plain_checksums("content").alias("plain_checksums")]
+    files = snap.landing_listing("content").select("path", "name", "modification_time", "length", *hashes).checkpoint()
+    return reports.disguised_resends(classify_files(files, snap.archive(), known), known)
+
+
 # Batched and continuous admission ------------------------------------------------
 
 

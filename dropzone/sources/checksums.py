@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import filesystem
+from dropzone.functions.columns import as_column
 
 
 def _hash_batches(path_column: str):
@@ -48,3 +49,20 @@ def content_checksum(content: Column | str) -> Column:
     """MD5 of binary content held in a column; a null content counts as zero bytes."""
     col = F.col(content) if isinstance(content, str) else content
     return F.md5(F.coalesce(col, F.lit(b"").cast("binary")))
+
+
+def plain_checksums(content: Column | str) -> Column:
+    """MD5 of a text file's content in the four forms that it may be sent in, or null if it holds no text.
+
+    The first is the plain form: without a byte-order mark, and with LF for each
+    CR LF. The others have CR LF for each LF, a mark, or both. Bytes are compared as
+    they are, so any encoding that keeps ASCII will do.
+    """
+    mark = F.unhex(F.lit("EFBBBF"))
+    body = as_column(content)
+    body = F.when(F.substring(body, 1, 3) == mark, F.substring(body, 4, 2**31 - 1)).otherwise(body)
+    # The cast to text keeps all bytes.
+    plain = F.replace(body.cast("string"), F.lit("\r\n"), F.lit("\n"))
+    windows = F.replace(plain, F.lit("\n"), F.lit("\r\n"))
+    forms = [form.cast("binary") for form in (plain, windows)]
+    return F.when(F.octet_length(plain) > 0, F.array(*map(F.md5, forms), *[F.md5(F.concat(mark, form)) for form in forms]))
