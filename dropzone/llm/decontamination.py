@@ -12,21 +12,27 @@ out the rest. That loses no occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.llm.columns import quoted, unused_name
+from dropzone import filesystem
+from dropzone.llm.columns import quoted, saved, unused_name
 from dropzone.llm.fm_index import FmIndex
 from dropzone.llm.word_hashes import ALPHANUMERIC, HashedTexts, scrambled, text_blocks
 
 WINDOW_WORDS = 13
-BLOCK_CHARS = 16 << 20  # benchmark text that is searched for at once
+BLOCK_CHARS = 4 << 20  # benchmark text whose phrases are searched for at once
+BLOCKS_HELD = 16  # blocks of phrases that a worker keeps; of a larger benchmark, it reads them again for each shard
 RESULTS = ("n_words", "n_hit", "items", "spans", "contaminated")
 HITS = "n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:int,length:int>>"
 SHARD_BYTES = 2 << 20  # documents that share an index
@@ -47,48 +53,62 @@ def among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class Phrases:
-    """The different phrases of benchmark items by length, and which items hold each."""
+    """The different phrases of benchmark items by length, and which items hold each.
+
+    ``words`` are the words of all items in order, as places in ``vocabulary`` plus 1.
+    A phrase is given by its first word there.
+    """
 
     vocabulary: np.ndarray
     pairs: np.ndarray
-    by_length: dict[int, np.ndarray]
-    owners: dict[int, list[list[str]]]
+    words: np.ndarray
+    items: list[str]
+    starts: dict[int, np.ndarray]
+    owners: dict[int, tuple[np.ndarray, np.ndarray]]  # the owners of phrase i are those from first[i] to first[i + 1]
 
     @classmethod
-    def of(cls, items: list[tuple[str | None, str | None]]) -> Phrases:
+    def of(cls, rows: list[tuple[str | None, str | None]]) -> Phrases:
         """Phrases from pairs of an item's id and text; items without words or id have none."""
-        texts = HashedTexts([(text or "").encode().lower() for _, text in items], ALPHANUMERIC)
-        vocabulary = np.unique(texts.numbers)
-        codes = np.searchsorted(vocabulary, texts.numbers) + 1
-        windows: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        pairs = [np.empty(0, np.uint64)]
-        for (item, _), start, end in zip(items, texts.firsts[:-1], texts.firsts[1:], strict=True):
-            if item is None or start == end:
-                continue
-            length = min(WINDOW_WORDS, int(end - start))
-            words, numbers = codes[start:end].tolist(), texts.numbers[start:end]
-            pairs.append(pair_code(numbers[:-1], numbers[1:]))
-            for i in range(len(words) - length + 1):
-                windows.setdefault(length, {}).setdefault(tuple(words[i : i + length]), set()).add(item)
-        return cls(
-            vocabulary,
-            np.unique(np.concatenate(pairs)),
-            {length: np.array(list(found), np.int64) for length, found in windows.items()},
-            {length: [sorted(owners) for owners in found.values()] for length, found in windows.items()},
-        )
+        rows = [row for row in rows if row[0] is not None]
+        texts = HashedTexts([(text or "").encode().lower() for _, text in rows], ALPHANUMERIC)
+        vocabulary, words = np.unique(texts.numbers, return_inverse=True)
+        words = words.astype(np.int32) + 1
+        sizes = np.diff(texts.firsts)
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        lengths = np.minimum(sizes, WINDOW_WORDS)[item]
+        whole = np.arange(len(item)) + lengths <= texts.firsts[1:][item]
+        pairs = pair_code(texts.numbers[:-1], texts.numbers[1:])[item[1:] == item[:-1]]
+        starts, owners = {}, {}
+        for length in np.unique(lengths).tolist():
+            at = np.flatnonzero(whole & (lengths == length))
+            windows = sliding_window_view(words, length)[at]
+            _, first, phrase = np.unique(windows, axis=0, return_index=True, return_inverse=True)
+            links = np.unique(np.column_stack([phrase.ravel(), item[at]]), axis=0)
+            starts[length] = at[first]
+            owners[length] = np.searchsorted(links[:, 0], np.arange(len(first) + 1)), links[:, 1]
+        return cls(vocabulary, np.unique(pairs), words, [name for name, _ in rows], starts, owners)
+
+    def phrases(self, length: int) -> np.ndarray:
+        """The phrases of one length, one in each line."""
+        return sliding_window_view(self.words, length)[self.starts[length]]
+
+    def holders(self, length: int, phrase: int) -> list[str]:
+        """The ids of the items with a phrase."""
+        first, items = self.owners[length]
+        return [self.items[i] for i in items[first[phrase] : first[phrase + 1]]]
 
     def occurrences(self, texts: HashedTexts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each phrase length, the first words of all occurrences in a block, and the phrases' numbers."""
-        if not len(texts.numbers) or not self.by_length:
+        if not len(texts.numbers) or not self.starts:
             return
         place, known = among(texts.numbers, self.vocabulary)
         linked = among(pair_code(texts.numbers[:-1], texts.numbers[1:]), self.pairs)[1]
         linked[texts.firsts[(texts.firsts > 0) & (texts.firsts < len(place))] - 1] = False
         stretch = np.concatenate([[0], np.cumsum(~linked)])
         sizes = np.bincount(stretch)[stretch]
-        kept = known & (sizes >= min((n for n in self.by_length if n > 1), default=2))
-        if 1 in self.by_length:
-            kept |= known & np.isin(place + 1, self.by_length[1][:, 0])
+        kept = known & (sizes >= min((n for n in self.starts if n > 1), default=2))
+        if 1 in self.starts:
+            kept |= known & np.isin(place + 1, self.phrases(1))
         words = np.flatnonzero(kept)
         if not len(words):
             return
@@ -97,10 +117,10 @@ class Phrases:
         symbols, back = np.zeros(at[-1] + 1, np.int64), np.zeros(at[-1] + 1, np.int64)
         symbols[at], back[at] = place[words] + 1, words
         index = FmIndex(symbols)
-        for length, phrases in self.by_length.items():
-            low, high = index.search(phrases)
+        for length in self.starts:
+            low, high = index.search(self.phrases(length))
             count = high - low
-            phrase = np.repeat(np.arange(len(phrases)), count)
+            phrase = np.repeat(np.arange(len(count)), count)
             rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[phrase]
             yield length, back[index.locate(rows)], phrase
 
@@ -115,27 +135,19 @@ class Hits:
     spans: list[tuple[int, int]]
 
 
-def find_hits(texts: list[bytes], phrases: Phrases, earlier: list[dict | None]) -> list[Hits]:
-    """For each text: its words, those covered by phrases, the items hit, and the bytes covered.
-
-    ``earlier`` holds what other phrases have covered, if anything.
-    """
+def find_hits(texts: list[bytes], benchmark: Iterable[Phrases]) -> list[Hits]:
+    """For each text: its words, those covered by phrases, the items hit, and the bytes covered."""
     block = HashedTexts([text.lower() for text in texts], ALPHANUMERIC)
     firsts = block.firsts
     covered = np.zeros(len(block.numbers) + 1, np.int64)
-    items = [set(before["items"]) if before else set() for before in earlier]
-    for begin, before in zip(block.text_starts, earlier, strict=False):
-        for span in before["spans"] if before else ():
-            first = begin + span["start"]
-            covered[np.searchsorted(block.starts, first)] += 1
-            covered[np.searchsorted(block.starts, first + span["length"])] -= 1
-    for length, starts, numbers in phrases.occurrences(block):
-        np.add.at(covered, starts, 1)
-        np.add.at(covered, starts + length, -1)
-        owners = phrases.owners[length]
-        text_of = np.searchsorted(firsts, starts, side="right") - 1
-        for text, number in np.unique(np.column_stack([text_of, numbers]), axis=0).tolist():
-            items[text].update(owners[number])
+    items: list[set[str]] = [set() for _ in texts]
+    for phrases in benchmark:
+        for length, starts, numbers in phrases.occurrences(block):
+            np.add.at(covered, starts, 1)
+            np.add.at(covered, starts + length, -1)
+            text_of = np.searchsorted(firsts, starts, side="right") - 1
+            for text, number in np.unique(np.column_stack([text_of, numbers]), axis=0).tolist():
+                items[text].update(phrases.holders(length, number))
     hit = np.cumsum(covered)[:-1] > 0
     hits_before = np.concatenate([[0], np.cumsum(hit)])
     found = []
@@ -149,27 +161,53 @@ def find_hits(texts: list[bytes], phrases: Phrases, earlier: list[dict | None])
     return found
 
 
-def benchmark_blocks(benchmark: DataFrame, text: str, item_id: str) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items in lists of about ``BLOCK_CHARS``, so that the driver never holds a larger benchmark whole."""
+def gather_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases of items with an id and a text, in rows of about ``BLOCK_CHARS`` of text each."""
+
+    def row(items: list[tuple[str | None, str | None]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"phrases": pa.array([pickle.dumps(Phrases.of(items))], pa.binary())})
+
     block, size = [], 0
-    for item, body in benchmark.select(quoted(item_id).cast("string"), quoted(text)).toLocalIterator():
-        block.append((item, body))
-        size += len(body or "")
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    yield block
+    for batch in batches:
+        for item, text in zip(*batch.columns, strict=True):
+            block.append((item.as_py(), text.as_py()))
+            size += len(block[-1][1] or "")
+            if size >= BLOCK_CHARS:
+                yield row(block)
+                block, size = [], 0
+    if block:
+        yield row(block)
+
+
+def phrase_files(benchmark: DataFrame, text: str, item_id: str) -> list[str]:
+    """Files in the session's shared folder with the phrases of all items.
+
+    Tasks make and read them, so the driver knows only their names, one for each
+    ``BLOCK_CHARS`` of text.
+    """
+    items = benchmark.select(quoted(item_id).cast("string").alias("item"), quoted(text).alias("text"))
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = items.repartition(size // BLOCK_CHARS + 1).mapInArrow(gather_phrases, "phrases binary")
+    return [unquote(file) for file in saved(blocks, "phrases").inputFiles()]
+
+
+@lru_cache(maxsize=BLOCKS_HELD)
+def read_phrases(file: str) -> list[Phrases]:
+    """The phrases in a file that :func:`phrase_files` named."""
+    folder, path = filesystem.resolve(file)
+    with folder.open_input_file(path) as source:
+        return [pickle.loads(phrases.as_py()) for phrases in pq.read_table(source)["phrases"]]
 
 
-def search_phrases(text: Column, earlier: Column, phrases: Broadcast[Phrases]) -> Column:
-    """What the phrases cover in each text, together with what others have covered before."""
+def search_phrases(text: Column, files: list[str]) -> Column:
+    """What the phrases in ``files`` cover in each text."""
 
     @F.arrow_udf(f"struct<{HITS}>")
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, before in batches:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
             hits: list[Hits] = []
             for block in text_blocks((body.as_py() for body in texts), SHARD_BYTES):
-                hits += find_hits(block, phrases.value, before.slice(len(hits), len(block)).to_pylist())
+                hits += find_hits(block, (phrases for file in files for phrases in read_phrases(file)))
             spans = [[{"start": a, "length": b} for a, b in hit.spans] for hit in hits]
             rows = [
                 pa.array([hit.n_words for hit in hits], pa.int64()),
@@ -179,7 +217,7 @@ def search_phrases(text: Column, earlier: Column, phrases: Broadcast[Phrases]) -
             ]
             yield pa.StructArray.from_arrays(rows, list(RESULTS[:-1]))
 
-    return search(text, earlier)
+    return search(text)
 
 
 def find_contamination(
@@ -197,10 +235,7 @@ def find_contamination(
     """
     kept = [name for name in documents.columns if name.lower() not in RESULTS]
     held = unused_name(documents, "hits")
-    found = F.lit(None).cast(f"struct<{HITS}>")
-    for items in benchmark_blocks(benchmark, item_text, item_id):
-        phrases = documents.sparkSession.sparkContext.broadcast(Phrases.of(items))
-        found = search_phrases(quoted(text), found, phrases)
+    found = search_phrases(quoted(text), phrase_files(benchmark, item_text, item_id))
     hits = F.col(held)
     return documents.select(*map(quoted, kept), found.alias(held)).select(
         *map(quoted, kept),

@@ -80,13 +80,17 @@ class FmIndex:
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For phrases of one length, one in each line: the first row of their occurrences and the row after the last."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
-        for symbol in phrases.T[::-1].astype(np.int64) + 1:
+        low, high = np.zeros(len(phrases), np.int64), np.zeros(len(phrases), np.int64)
+        left, first, end = np.arange(len(phrases)), low, np.full(len(phrases), self.size)
+        for column in phrases.T[::-1]:  # only phrases whose last words occur go on
+            symbol = column[left].astype(np.int64) + 1
             known = symbol < len(self.before) - 1
-            symbol = np.where(known, symbol, 0)
-            low = np.where(known, self.step(symbol, low), 0)
-            high = np.where(known, self.step(symbol, high), 0)
-        return low, np.maximum(low, high)
+            left, symbol = left[known], symbol[known]
+            first, end = self.step(symbol, first[known]), self.step(symbol, end[known])
+            there = first < end
+            left, first, end = left[there], first[there], end[there]
+        low[left], high[left] = first, end
+        return low, high
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """The place in the sequence for each row, by walking back to a sampled place."""

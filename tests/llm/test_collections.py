@@ -4,10 +4,13 @@ import hashlib
 import math
 import pathlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from dropzone.llm import decontamination
 from dropzone.llm.chunk_fingerprints import contained_share, fingerprint_texts
 from dropzone.llm.components import connected_components
 from dropzone.llm.decontamination import find_contamination
@@ -117,6 +120,38 @@ def test_contamination(spark):
     assert find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def plain_hits(text, items):
+    """Number of words, those inside a phrase, and the items hit, by comparing every phrase with every place."""
+    split = lambda body: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), body or ""))
+    mine, hit, found = split(text), set(), set()
+    for name, body in items:
+        theirs = split(body)
+        length = min(13, len(theirs))
+        phrases = {tuple(theirs[i : i + length]) for i in range(len(theirs) - length + 1)} if name is not None and theirs else set()
+        for i in range(len(mine) - length + 1):
+            if tuple(mine[i : i + length]) in phrases:
+                hit.update(range(i, i + length))
+                found.add(name)
+    return len(mine), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("block_chars", [4 << 20, 200])
+def test_contamination_equals_a_plain_search(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    draw = random.Random(11)
+    pool = words(12, 400)
+    items = [(f"i{i % 25}", " ".join(pool[at : at + draw.choice([1, 2, 5, 12, 13, 14, 40])])) for i, at in enumerate(draw.sample(range(380), 30))]
+    items += [(None, pool[3]), ("none", None), ("Straße", "Éa Straße 1"), items[0], items[0]]
+    docs = [" ".join(pool[at : at + draw.randint(0, 60)] + words(at, 20) + pool[:at:7]) for at in range(0, 400, 9)]
+    docs += [None, "", "x " * 100_000 + items[0][1], "éa straße 1, Éa STRAßE 1"]
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for row in find_contamination(rows, benchmark).collect():
+        wanted = plain_hits(row.text, items)
+        assert (row.n_words, row.n_hit, row["items"]) == wanted
+        assert row.contaminated == (wanted[1] > 0 and 20 * wanted[1] >= wanted[0])
+
+
 def test_licences_come_from_notices_and_folders(spark):
     files = {
         "p/LICENSE": "Released under the MIT License.",
