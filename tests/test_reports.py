@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from dropzone.plans import snapshot, snapshot_sql
+from dropzone.plans import reports, snapshot, snapshot_sql
 
 PAIRS = {
     "file_stems_from_snapshot": "FILE_STEMS",
@@ -85,3 +86,17 @@ def test_approximate_reports_stay_within_bounds(spark, tables_root):
         below = sum(1 for x in lengths if x < value) / len(lengths)
         assert below - 0.01 <= target <= share + 0.01
     assert q.max_length == lengths[-1]
+
+
+def test_many_resends_with_one_checksum_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "FILES_OF_A_TASK", 5, raising=False)
+    listing = spark.createDataFrame([(f"m{i}.done", "e") for i in range(40)] + [("a.csv", "x"), ("b.csv", "y")], "name string, checksum string")
+    ledger = spark.createDataFrame([("m1.done", "e"), ("b", "e"), ("B", "e"), ("b", "e"), ("a.csv", "x"), ("c", None)], "File string, Cheksum string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = reports.renamed_resends(listing, ledger).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    names = {f"m{i}.done": ["B", "b"] if i == 1 else ["B", "b", "m1.done"] for i in range(40)}
+    assert {row.name: row.previous_names for row in found} == names and len(found) == 40
+    assert {row.n_ledger_rows for row in found} == {4} and len({row.task for row in found}) > 1
