@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dropzone.llm import decontamination
 from dropzone.llm.chunk_fingerprints import contained_share, fingerprint_texts
@@ -19,7 +20,17 @@ from dropzone.llm.fm_index import FmIndex
 from dropzone.llm.language_model import LogBilinear, score_texts
 from dropzone.llm.license_scan import scan_licenses
 from dropzone.llm.license_templates import BSD_NAMES, BSD_TERMS, TEMPLATES
-from dropzone.llm.near_duplicates import SIMILARITY, common_length, keep_first_of_class, near_duplicate_classes, shingles, similarity
+from dropzone.llm.near_duplicates import (
+    SIMILARITY,
+    SMALL_GROUP,
+    common_length,
+    keep_first_of_class,
+    near_duplicate_classes,
+    pairs_between_classes,
+    rarest_shingles,
+    shingles,
+    similarity,
+)
 from dropzone.llm.repeated_passages import WINDOW, remove_repeated_passages, whole_characters
 from dropzone.llm.word_hashes import HashedTexts
 
@@ -91,6 +102,24 @@ def test_near_duplicates_in_a_crowd_on_one_template(spark):
     assert {row.doc_id: row.class_id for row in found.collect()} == dict(enumerate(smallest))
 
 
+def test_large_groups_lose_no_pair_between_classes(spark):
+    parts = [[" ".join(words(form * 100 + place, 20)) for form in range(2)] for place in range(20)]
+    texts = []
+    for number in range(60):
+        chosen = [(number * 2654435761 >> place + 3) & 1 for place in range(20)]
+        for copy in range(2):
+            chosen[number % 20] ^= copy
+            texts.append(" ".join(part[form] for part, form in zip(parts, chosen, strict=True)))
+    hashed = shingles(HashedTexts([text.encode() for text in texts]))
+    alike = {(i, j) for j in range(len(texts)) for i in range(j) if similarity(hashed[i], hashed[j], SIMILARITY) >= SIMILARITY}
+    assert len(alike) >= 60
+    rarest = rarest_shingles(spark.createDataFrame(list(enumerate(texts)), "node long, text string"), SIMILARITY)
+    assert rarest.agg(F.min("n")).first()[0] > SMALL_GROUP
+    apart = pairs_between_classes(rarest, spark.createDataFrame([(0, 0), (1, 0)], "node long, root long"), SIMILARITY)
+    found = {(row.a, row.b) for row in apart.collect()}
+    assert alike - found == {(0, 1)} and len(found) < len(texts) * (len(texts) - 1) / 4
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared, tail = "é".join(words(5, 60)), " ".join(words(6, 50))
     texts = ["a " + shared + " b", shared[9:] + tail, tail + " end", "z" * 450, "short", None, "", " ".join(words(7, 90)) + "é" * 60]
