@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dropzone.llm import decontamination
+from dropzone.llm import decontamination, near_duplicates
 from dropzone.llm.chunk_fingerprints import contained_share, fingerprint_texts
 from dropzone.llm.components import connected_components
 from dropzone.llm.decontamination import find_contamination
@@ -120,6 +120,19 @@ def test_large_groups_lose_no_pair_between_classes(spark):
     assert alike - found == {(0, 1)} and len(found) < len(texts) * (len(texts) - 1) / 4
 
 
+def test_shingles_are_made_once_in_a_step_of_their_own(spark, monkeypatch):
+    plans, write = [], near_duplicates.saved
+
+    def counted(frame, *args):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return write(frame, *args)
+
+    monkeypatch.setattr(near_duplicates, "saved", counted)
+    texts = spark.createDataFrame([(0, "one two three four five six"), (1, "one two three four five six")], "node long, text string")
+    assert rarest_shingles(texts, SIMILARITY).count() == 2
+    assert [plan.count("ArrowEvalPython") for plan in plans if "mark(" in plan] == [1]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared, tail = "é".join(words(5, 60)), " ".join(words(6, 50))
     texts = ["a " + shared + " b", shared[9:] + tail, tail + " end", "z" * 450, "short", None, "", " ".join(words(7, 90)) + "é" * 60]
