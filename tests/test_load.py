@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import write
 from dropzone.operators.tagging import tag_file_name
 from dropzone.operators.validation import checked_lines, malformed_counts, settings_problems, strict_read_failures, tagged_lines
-from dropzone.plans.load import file_amount_totals, load_csv_deliveries, load_feed, load_with_quarantine
+from dropzone.plans.load import file_amount_totals, load_csv_deliveries, load_feed, load_with_quarantine, partition_layout
 from dropzone.sinks.parquet import read_partitioned, write_partitioned
 from dropzone.sources.csv import read_csv
 from dropzone.sources.feeds import FeedSettings
@@ -107,3 +107,20 @@ def test_settings_validation(spark):
     cols = "feed string, name_glob string, header string, delimiter string, quote string, escape string, mode string, charset string, inferSchema string, comment string, nullValue string, dateFormat string, schema_ddl string, partition_column string"
     got = {r.feed: (r.valid, r.n_problems) for r in settings_problems(spark.createDataFrame(rows, cols)).collect()}
     assert got == {"ok": (True, 0), "bad": (False, 7), "tab": (True, 0)}
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
+    for i in range(60):
+        write(os.path.join(scratch, "in", f"f{i}.csv"), "a\n1\n")
+    context = spark.sparkContext
+    context.setJobGroup("look-up", "look-up")
+    try:
+        rows = tag_file_name(read_csv(spark, os.path.join(scratch, "in", "f*.csv"), {"header": "true"}, "a INT"), "fileName")
+        write_partitioned(rows, "fileName", os.path.join(scratch, "out"))
+        back = read_partitioned(spark, os.path.join(scratch, "out"), rows.schema, "fileName")
+        assert {tuple(row) for row in partition_layout(back, "fileName").collect()} == {(f"f{i}", 1) for i in range(60)}
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+        assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
