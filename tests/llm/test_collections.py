@@ -27,6 +27,7 @@ from dropzone.llm.near_duplicates import (
     keep_first_of_class,
     near_duplicate_classes,
     pairs_between_classes,
+    possible_pairs,
     rarest_shingles,
     shingles,
     similarity,
@@ -120,6 +121,14 @@ def test_large_groups_lose_no_pair_between_classes(spark):
     assert alike - found == {(0, 1)} and len(found) < len(texts) * (len(texts) - 1) / 4
 
 
+def test_a_crowd_with_one_common_shingle_gives_no_pair_of_unlike_texts(spark):
+    # Of 100 shingles, the common one is the 15th by rarity, so two texts share at most 86, too few; in the last two it is the 2nd.
+    places = [15] * 200 + [2, 2]
+    rows = [(7, node, 100, place, node, 1) for node, place in enumerate(places)]
+    rows = spark.createDataFrame(rows, "key long, node long, size int, place long, root long, blocks int")
+    assert [tuple(row) for row in possible_pairs(rows, SIMILARITY).collect()] == [(200, 201)]
+
+
 def test_shingles_are_made_once_in_a_step_of_their_own(spark, monkeypatch):
     plans, write = [], near_duplicates.saved
 
