@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dropzone.llm.chunk_fingerprints import contained_share, containment, fingerprint, fingerprint_texts
 from dropzone.llm.language_id import identify_languages, learn_profiles
-from dropzone.llm.piece_encoding import WordTable, encode_and_decode, load_model
+from dropzone.llm.piece_encoding import TABLE_WORDS, WordTable, encode_and_decode, load_model
 from dropzone.llm.toxicity import learn_toxicity, score_toxicity, swapped
 from dropzone.llm.url_filter import TERM_WEIGHTS, SiteRule, filter_urls
 
@@ -93,6 +94,18 @@ def test_pieces_equal_the_library(texts):
     assert WordTable(model).encode(texts).to_pylist() == [model.encode(text) for text in texts]
 
 
+def test_a_full_table_of_pieces_takes_little_memory():
+    table = WordTable(load_model(MODEL))
+    tracemalloc.start()
+    try:
+        for first in range(0, TABLE_WORDS, 5000):
+            table.encode([" ".join(f"w{n}" for n in range(first, min(TABLE_WORDS, first + 5000)))])
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(table) == TABLE_WORDS and held < 20_000_000
+
+
 def test_pieces_of_odd_rows(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for row in encode_and_decode(odd_rows(spark), MODEL).collect():
